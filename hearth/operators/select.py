@@ -1,0 +1,32 @@
+"""Arg-min selection per group, the relational form of the reference's solvers.
+
+``min(struct(rounded score, tie-breakers, payload))`` is an ordinary
+aggregate: Spark combines it inside each map task before the shuffle, so
+only one row per group and task crosses the network however many candidates
+a group has.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hearth.presets import OBJECTIVE_DIGITS
+
+
+def lowest(score: Column, tie_breakers: Sequence[Column], payload: dict[str, Column], eligible: Column,
+           digits: int = OBJECTIVE_DIGITS) -> Column:
+    """Aggregate: the payload of the eligible row with the lowest rounded score.
+
+    Ties on the rounded score go to the smallest tie-breakers in order.
+    Ineligible rows and null scores never win (a null inside a struct would
+    sort first); with no eligible row the result is null.
+    """
+    key = F.struct(
+        F.round(score, digits).alias("_score"),
+        *[t.alias(f"_tie{i}") for i, t in enumerate(tie_breakers)],
+        *[c.alias(n) for n, c in payload.items()],
+    )
+    return F.min(F.when(eligible & score.isNotNull(), key))
