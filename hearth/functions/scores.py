@@ -12,7 +12,7 @@ as given, never rescaled.  Any null input gives a null score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,15 +48,22 @@ def crime_score(g: Sequence[Column], counts: Sequence[Column] | None = None) ->
     return _weighted_sum(g, counts)
 
 
-def objective(burden: Column, w: Sequence[Column], l: Sequence[Column], g: Sequence[Column]) -> Column:
-    """The shared objective given a burden term; lower is better."""
+def objective(
+    burden: Column, w: Sequence[Column], l: Sequence[Column], g: Sequence[Column],
+    metric: Callable[[str], Column] = F.col,
+) -> Column:
+    """The shared objective given a burden term; lower is better.
+
+    ``metric`` reads a candidate metric by name: a column by default, or a
+    field of a candidate struct inside a higher-order function.
+    """
     return (
         w[0] * burden
-        - w[1] * F.col("facility_count")
-        - w[2] * air_quality_score(l)
-        + w[3] * F.col("unemployment_rate")
-        + w[4] * crime_score(g)
-        + w[5] * F.col("density")
+        - w[1] * metric("facility_count")
+        - w[2] * air_quality_score(l, [metric(c) for c in SHARE_COLUMNS])
+        + w[3] * metric("unemployment_rate")
+        + w[4] * crime_score(g, [metric(c) for c in CRIME_COLUMNS])
+        + w[5] * metric("density")
     )
 
 

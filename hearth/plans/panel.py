@@ -25,7 +25,7 @@ from hearth.operators.joins import BROADCAST_MAX_ROWS, left_lookup
 from hearth.presets import RECENT_FROM_YEAR
 from hearth.sources.readers import PANEL_SOURCES, load_sources
 from hearth.sources.schemas import SERIES_KEYS
-from hearth.sources.store import TableStore
+from hearth.sources.store import TableStore, folder_signature
 
 CRIME_COLUMNS = ("arson", "property_crimes", "violent_crimes")
 TAX_COLUMNS = ("secured_value", "unsecured_value", "taxes_levied")
@@ -139,30 +139,27 @@ def clean_recent(panel: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS)
     return clean_default(panel.where(F.col("year") >= RECENT_FROM_YEAR), max_broadcast_rows)
 
 
-def write_panel(store: TableStore, df: DataFrame, name: str) -> DataFrame:
-    """Replace a panel table, partitioned by year, and return it as read back in panel column order."""
-    return store.write(df, name, partition_by=("year",)).select(*PANEL_COLUMNS)
+def _panel_stage(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    """A panel-shaped stage, written partitioned by year and read back in panel column order."""
+    store = TableStore.for_session(spark)
+    return store.stage(name, folder_signature(folder), build, partition_by=("year",)).select(*PANEL_COLUMNS)
 
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Join the ten raw sources in ``folder`` into the panel and save it as table ``panel``."""
-    src = load_sources(spark, folder, PANEL_SOURCES)
-    return write_panel(TableStore.for_session(spark), join_panel(src), "panel")
+    return _panel_stage(spark, folder, "panel", lambda: join_panel(load_sources(spark, folder, PANEL_SOURCES)))
 
 
 def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel, clean it with the default recipe and save table ``clean_panel``."""
-    panel = build_panel(spark, folder)
-    return write_panel(TableStore.for_session(spark), clean_default(panel), "clean_panel")
+    return _panel_stage(spark, folder, "clean_panel", lambda: clean_default(build_panel(spark, folder)))
 
 
 def clean_panel_median(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel and clean it with the modelling study's median recipe."""
-    panel = build_panel(spark, folder)
-    return write_panel(TableStore.for_session(spark), clean_median(panel), "clean_panel_median")
+    return _panel_stage(spark, folder, "clean_panel_median", lambda: clean_median(build_panel(spark, folder)))
 
 
 def clean_panel_recent(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel, keep 2021 on, then clean with the default recipe over those rows alone."""
-    panel = build_panel(spark, folder)
-    return write_panel(TableStore.for_session(spark), clean_recent(panel), "clean_panel_recent")
+    return _panel_stage(spark, folder, "clean_panel_recent", lambda: clean_recent(build_panel(spark, folder)))

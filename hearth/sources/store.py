@@ -8,16 +8,50 @@ session names in ``spark.checkpoint.dir``, so every executor of a cluster sees i
 
 from __future__ import annotations
 
+import os
+import tempfile
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _SUBFOLDER = "hearth"
 
+# Table path -> (signature of the inputs it was written from, its schema), for
+# stages written by this process.
+_WRITTEN: dict[str, tuple[tuple, object]] = {}
+_REUSE = {"on": True}
+
+
+def reuse_stages(on: bool) -> None:
+    """Turn reuse of already written stages on or off (off: every job recomputes from its sources)."""
+    _REUSE["on"] = on
+    if not on:
+        _WRITTEN.clear()
+
+
+def folder_signature(folder: str) -> tuple:
+    """Identify a folder of input tables: its path plus, when local, each file's size and change time."""
+    path = folder[len("file:"):] if folder.startswith("file:") else folder
+    stamps: list[tuple] = []
+    if os.path.isdir(path):
+        for root, _, files in os.walk(path):
+            for f in sorted(files):
+                st = os.stat(os.path.join(root, f))
+                stamps.append((os.path.relpath(os.path.join(root, f), path), st.st_size, st.st_mtime_ns))
+        path = os.path.abspath(path)
+    return (path, tuple(stamps))
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A local-mode session with neither gets a fresh scratch folder of its own;
+    any other session must name a folder every executor can reach.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
@@ -47,8 +81,27 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        _WRITTEN.pop(self.path(name), None)
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
+    def stage(
+        self, name: str, signature: tuple, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """Table ``name`` built from inputs identified by ``signature``.
+
+        When this process already wrote it from the same inputs it is read
+        back as it stands; otherwise ``build()`` is written, replacing it.
+        """
+        path = self.path(name)
+        seen = _WRITTEN.get(path)
+        if _REUSE["on"] and seen is not None and seen[0] == signature:
+            schema = seen[1]
+            return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        df = build()
+        out = self.write(df, name, partition_by)
+        _WRITTEN[path] = (signature, df.schema)
+        return out
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: tuple[str, ...]) -> DataFrame:
         """Replace only the partitions ``df`` holds, leaving other runs in place."""
         (
