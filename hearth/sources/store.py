@@ -23,6 +23,11 @@ _WRITTEN: dict[str, tuple[tuple, object]] = {}
 _REUSE = {"on": True}
 
 
+def forget_stages() -> None:
+    """Forget which stages this process wrote, so the next jobs recompute them from their sources."""
+    _WRITTEN.clear()
+
+
 def reuse_stages(on: bool) -> None:
     """Turn reuse of already written stages on or off (off: every job recomputes from its sources)."""
     _REUSE["on"] = on

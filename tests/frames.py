@@ -43,7 +43,7 @@ def _cell(x):
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else (f"{v:.6g}" if isinstance(v, float) else str(v))) for v in row)
+    return tuple((v is None, "" if v is None else (f"{v:.10g}" if isinstance(v, float) else str(v))) for v in row)
 
 
 def rows(df: pd.DataFrame) -> list[tuple]:
