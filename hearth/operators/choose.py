@@ -118,7 +118,8 @@ def best_sampled(
 
     Draw j picks index pmod(xxhash64(seed, household_id, j), n), so the draws
     repeat for a seed and household on any partitioning.  Affordable draws
-    rank first, then the lowest rounded objective, then the earliest draw; the
+    rank first, then the lowest rounded objective, then the earliest draw that
+    picked the candidate; the
     result is null when no affordable candidate was drawn.  Each intermediate
     array is its own column, computed once per household.
     """
@@ -133,7 +134,9 @@ def best_sampled(
             lambda j: F.pmod(F.xxhash64(F.lit(seed), F.col("household_id"), j), F.col("_n")),
         ),
     )
-    drawn = pooled.withColumn("_picks", picks)
+    # array_distinct keeps first occurrences in draw order, so a candidate's
+    # position in it orders candidates by the draw that first picked them.
+    drawn = pooled.withColumn("_picks", F.array_distinct(picks))
     hits = F.transform(
         F.col("_pool"),
         lambda s, i: F.struct(

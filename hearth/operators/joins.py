@@ -25,8 +25,34 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, keep: b
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcasts(lookups: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """``bounded_broadcast`` for several lookups at once, counting them all in one job."""
+    if not lookups:
+        return {}
+    counted = None
+    for name, df in lookups.items():
+        part = df.limit(max_rows + 1).select(F.lit(name).alias("lookup"))
+        counted = part if counted is None else counted.unionByName(part)
+    sizes = {r["lookup"]: r["n"] for r in counted.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: F.broadcast(df) if sizes.get(name, 0) <= max_rows else df for name, df in lookups.items()}
+
+
 def left_lookup(
-    df: DataFrame, lookup: DataFrame, keys: list[str], max_rows: int = BROADCAST_MAX_ROWS, keep: bool = False
+    df: DataFrame, lookup: DataFrame, keys: list[str], max_rows: int | None = BROADCAST_MAX_ROWS, keep: bool = False
 ) -> DataFrame:
-    """Left-join a lookup on equal keys; null keys match nothing, repeated lookup keys multiply rows."""
-    return df.join(bounded_broadcast(lookup, max_rows, keep), on=keys, how="left")
+    """Left-join a lookup on equal keys; null keys match nothing, repeated lookup keys multiply rows.
+
+    With ``max_rows`` None the lookup is joined as given (already checked by the caller).
+    """
+    checked = lookup if max_rows is None else bounded_broadcast(lookup, max_rows, keep)
+    return df.join(checked, on=keys, how="left")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than the cluster has cores over all of them.
+
+    For CPU-heavy per-row work on a table stored in a few large files; a table
+    already read in enough partitions is returned as it is, unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

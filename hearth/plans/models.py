@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType,
 from hearth.operators import linear
 from hearth.operators.metrics import regression_metrics
 from hearth.operators.ranks import seeded_ranks
-from hearth.operators.scale import apply_standard, fit_standard, stats_frame, stats_from_frame, unscale
+from hearth.operators.scale import apply_standard, fit_standard, stats_frame
 from hearth.plans.panel import clean_panel
 from hearth.presets import (
     BOOSTED_MAX_DEPTH,
@@ -214,7 +214,7 @@ def split_metrics(model_name: str, parts: dict[str, DataFrame], label: str, pred
 _FITTED: dict[tuple, object] = {}
 
 
-def _cached(key: tuple, fit):
+def cached_fit(key: tuple, fit):
     if key not in _FITTED:
         _FITTED[key] = fit()
     return _FITTED[key]
@@ -226,9 +226,9 @@ def forget_models() -> None:
 
 # Jobs over a folder of source tables.
 
-def _inputs(spark: SparkSession, folder: str, target: str = LABEL) -> ModelInputs:
+def training_inputs(spark: SparkSession, folder: str, target: str = LABEL) -> ModelInputs:
     store = TableStore.for_session(spark)
-    return _cached((store.root, folder_signature(folder), "inputs", target),
+    return cached_fit((store.root, folder_signature(folder), "inputs", target),
                    lambda: model_inputs(clean_panel(spark, folder), target))
 
 
@@ -259,7 +259,7 @@ def seeded_shuffle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _linear_job(spark: SparkSession, folder: str, kind: str, alpha: float) -> DataFrame:
-    inputs = _inputs(spark, folder)
+    inputs = training_inputs(spark, folder)
     b, w = fit_linear(inputs, kind, alpha)
     return coefficient_table(spark, inputs.features, 0.0 if kind == "ols" else alpha, b, w)
 
@@ -281,7 +281,7 @@ def lasso_regression(spark: SparkSession, folder: str, alpha: float = 0.1) -> Da
 
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold penalty search for ridge and lasso; the chosen fits are refitted and saved."""
-    inputs = _inputs(spark, folder)
+    inputs = training_inputs(spark, folder)
     rows, refits = cross_validate(inputs)
     store = TableStore.for_session(spark)
     for model, (alpha, b, w) in refits.items():
@@ -294,11 +294,11 @@ def _forest(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
     key = (store.root, folder_signature(folder), "forest")
 
     def fit():
-        model = fit_forest(_inputs(spark, folder))
+        model = fit_forest(training_inputs(spark, folder))
         model.write().overwrite().save(store.path("forest_model"))
         return model
 
-    return _cached(key, fit)
+    return cached_fit(key, fit)
 
 
 def _boosted(spark: SparkSession, folder: str) -> GBTRegressionModel:
@@ -306,23 +306,23 @@ def _boosted(spark: SparkSession, folder: str) -> GBTRegressionModel:
     key = (store.root, folder_signature(folder), "boosted")
 
     def fit():
-        model = fit_boosted(_inputs(spark, folder))
+        model = fit_boosted(training_inputs(spark, folder))
         model.write().overwrite().save(store.path("boosted_model"))
         return model
 
-    return _cached(key, fit)
+    return cached_fit(key, fit)
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Fit (and save) the 100-tree forest; score it on the train and test rows."""
-    inputs, model = _inputs(spark, folder), _forest(spark, folder)
+    inputs, model = training_inputs(spark, folder), _forest(spark, folder)
     parts = {s: predict_tree(model, df, inputs.features) for s, df in (("train", inputs.train), ("test", inputs.test))}
     return split_metrics("random_forest", parts, inputs.target)
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Fit (and save) the 200-tree boosted model; score it on the train and test rows."""
-    inputs, model = _inputs(spark, folder), _boosted(spark, folder)
+    inputs, model = training_inputs(spark, folder), _boosted(spark, folder)
     parts = {s: predict_tree(model, df, inputs.features) for s, df in (("train", inputs.train), ("test", inputs.test))}
     return split_metrics("gradient_boosting", parts, inputs.target)
 
@@ -333,7 +333,7 @@ def _held_out(spark: SparkSession, folder: str, inputs: ModelInputs) -> DataFram
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Linear, forest and boosted models on the random test rows and on the held-out years."""
-    inputs = _inputs(spark, folder)
+    inputs = training_inputs(spark, folder)
     held = _held_out(spark, folder, inputs)
     b, w = fit_linear(inputs, "ols", 0.0)
     line = linear.prediction(inputs.features, b, w)
@@ -360,7 +360,7 @@ def importance_rows(model_name: str, features: Sequence[str], importances) -> li
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importance of each feature in the forest and the boosted model, ranked."""
-    inputs = _inputs(spark, folder)
+    inputs = training_inputs(spark, folder)
     rows = importance_rows("random_forest", inputs.features, _forest(spark, folder).featureImportances)
     rows += importance_rows("gradient_boosting", inputs.features, _boosted(spark, folder).featureImportances)
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)

@@ -21,7 +21,7 @@ from hearth.functions.dates import parse_ymd
 from hearth.functions.text import strip_state, trim_blanks, zip_text
 from hearth.operators.conform import air_quality_shares, facility_counts, unemployment_monthly
 from hearth.operators.impute import fill_from, group_statistics, interpolate_by_position
-from hearth.operators.joins import BROADCAST_MAX_ROWS, left_lookup
+from hearth.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcasts, left_lookup
 from hearth.presets import RECENT_FROM_YEAR
 from hearth.sources.readers import PANEL_SOURCES, load_sources
 from hearth.sources.schemas import SERIES_KEYS
@@ -49,7 +49,9 @@ def join_panel(src: Mapping[str, DataFrame], max_broadcast_rows: int = BROADCAST
     """
     hv, rents = src["home_values"], src["rents"]
     same_series = reduce(and_, [hv[k].eqNullSafe(rents[k]) for k in SERIES_KEYS])
-    series = hv.join(rents, same_series, "left").select(*[hv[k] for k in SERIES_KEYS], hv["home_value"], rents["rent"])
+    # Both series grow with the data: a sort-merge join spreads them over the
+    # shuffle partitions and spills instead of holding either side in memory.
+    series = hv.join(rents.hint("merge"), same_series, "left").select(*[hv[k] for k in SERIES_KEYS], hv["home_value"], rents["rent"])
 
     date = parse_ymd(F.col("date"))
     panel = series.select(
@@ -71,15 +73,18 @@ def join_panel(src: Mapping[str, DataFrame], max_broadcast_rows: int = BROADCAST
         "city", F.col("fiscal_year").alias("year"), *TAX_COLUMNS
     )
 
-    n = max_broadcast_rows
-    panel = left_lookup(panel, income, ["zip", "year"], n)
-    panel = left_lookup(panel, crimes, ["county", "year"], n)
-    panel = left_lookup(panel, rates, ["date"], n)
-    panel = left_lookup(panel, unemployment, ["county", "year", "month"], n)
-    panel = left_lookup(panel, census, ["zip"], n)
-    panel = left_lookup(panel, facilities, ["zip"], n)
-    panel = left_lookup(panel, air, ["metro", "year"], n)
-    panel = left_lookup(panel, tax, ["city", "year"], n)
+    checked = bounded_broadcasts({
+        "income": income, "crimes": crimes, "rates": rates, "unemployment": unemployment, "census": census,
+        "facilities": facilities, "air": air, "tax": tax,
+    }, max_broadcast_rows)
+    panel = left_lookup(panel, checked["income"], ["zip", "year"], None)
+    panel = left_lookup(panel, checked["crimes"], ["county", "year"], None)
+    panel = left_lookup(panel, checked["rates"], ["date"], None)
+    panel = left_lookup(panel, checked["unemployment"], ["county", "year", "month"], None)
+    panel = left_lookup(panel, checked["census"], ["zip"], None)
+    panel = left_lookup(panel, checked["facilities"], ["zip"], None)
+    panel = left_lookup(panel, checked["air"], ["metro", "year"], None)
+    panel = left_lookup(panel, checked["tax"], ["city", "year"], None)
     panel = panel.withColumn("facility_count", F.coalesce(F.col("facility_count"), F.lit(0).cast("bigint")))
     return panel.select(*PANEL_COLUMNS)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.dates import epoch_seconds, month_label, month_start
+from hearth.operators import linear
 from hearth.operators.choose import BUY, best_exact, best_sampled, candidate_lists, with_candidates
 from hearth.operators.conform import recoded_metro
 from hearth.operators.scale import stats_frame, stats_from_frame, unscale
@@ -23,7 +24,7 @@ from hearth.plans.metro import SCALED_COLUMNS, metro_year_dataset
 from hearth.plans.panel import clean_panel, clean_panel_median
 from hearth.plans.scenarios import (
     RECOMMENDATION_COLUMNS,
-    _report,
+    report_choices,
     default_scenario,
     pair_scores,
     recommend,
@@ -88,12 +89,12 @@ def _fitted(spark: SparkSession, folder: str, target: str = LABEL) -> PriceModel
     key = (store.root, folder_signature(folder), "price", target)
 
     def fit() -> PriceModel:
-        inputs = models._inputs(spark, folder, target)
+        inputs = models.training_inputs(spark, folder, target)
         price = PriceModel(models.fit_forest(inputs), inputs.stats, target)
         save_bundle(spark, store.path(BUNDLE), price)
         return price
 
-    return models._cached(key, fit)
+    return models.cached_fit(key, fit)
 
 
 def _saved(spark: SparkSession, folder: str) -> PriceModel:
@@ -108,7 +109,7 @@ def train_price_model(spark: SparkSession, folder: str, train: bool = True) -> D
     With ``train`` False the saved bundle is loaded and scored instead of fitting a new forest.
     """
     models.ml_dataset(spark, folder)
-    inputs = models._inputs(spark, folder)
+    inputs = models.training_inputs(spark, folder)
     if train:
         price = _fitted(spark, folder)
     else:
@@ -221,8 +222,8 @@ def recommend_end_to_end(
     train_price_model(spark, folder, train=train)
     candidates = _buy_candidates(spark, folder)
     rows = with_candidates(default_scenario(spark, income), candidate_lists(candidates))
-    exact = _report(best_exact(rows, BUY), "exact")
-    sampled = _report(best_sampled(rows, BUY), "sampled")
+    exact = report_choices(best_exact(rows, BUY), "exact")
+    sampled = report_choices(best_sampled(rows, BUY), "sampled")
     return exact.unionByName(sampled).select("method", "year", "metro", "objective", "status")
 
 
@@ -239,7 +240,7 @@ def model_comparison_study(spark: SparkSession, folder: str) -> DataFrame:
         fits[f"{name}_regression"] = (alpha, b, w)
     out = None
     for name, (alpha, b, w) in fits.items():
-        line = models.linear.prediction(inputs.features, b, w)
+        line = linear.prediction(inputs.features, b, w)
         scored = models.split_metrics(name, {s: df.withColumn("prediction", line) for s, df in parts.items()},
                                       inputs.target).withColumn("alpha", F.lit(float(alpha)))
         out = scored if out is None else out.unionByName(scored)

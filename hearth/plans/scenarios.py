@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from hearth.functions.scores import AIR_WEIGHT_NAMES, CRIME_WEIGHT_NAMES, WEIGHT_NAMES
 from hearth.operators.choose import (
@@ -24,7 +24,7 @@ from hearth.operators.choose import (
     count_candidates,
     with_candidates,
 )
-from hearth.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from hearth.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, spread
 from hearth.plans.metro import candidate_table
 from hearth.presets import (
     DEFAULT_AIR_WEIGHTS,
@@ -67,7 +67,7 @@ def expand_weights(valid: DataFrame) -> DataFrame:
 
 def scenario_table(households: DataFrame) -> DataFrame:
     """Valid households, weights expanded: the input every selection reads."""
-    return expand_weights(check_households(households).where(F.col("reason").isNull()))
+    return expand_weights(check_households(spread(households)).where(F.col("reason").isNull()))
 
 
 def pair_scores(
@@ -88,17 +88,17 @@ def recommend(scenarios: DataFrame, candidates: DataFrame, obj: Objective = RENT
               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One row per household: its best affordable metro by ``obj``, or status 'no_solution'."""
     rows = with_candidates(scenarios, candidate_lists(candidates, max_rows))
-    return _report(best_exact(rows, obj), method)
+    return report_choices(best_exact(rows, obj), method)
 
 
 def sampled_recommend(scenarios: DataFrame, candidates: DataFrame, obj: Objective = RENT,
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One row per household: the best affordable metro among its random draws."""
     rows = with_candidates(scenarios, candidate_lists(candidates, max_rows))
-    return _report(best_sampled(rows, obj), "sampled")
+    return report_choices(best_sampled(rows, obj), "sampled")
 
 
-def _report(rows: DataFrame, method: str) -> DataFrame:
+def report_choices(rows: DataFrame, method: str) -> DataFrame:
     best = F.col("_best")
     return rows.select(
         "household_id", "label", "income", F.col("decision_year").alias("year"),
@@ -121,23 +121,19 @@ def compare_methods(exact: DataFrame, sampled: DataFrame) -> DataFrame:
 
 
 DEFAULT_SCENARIO_SCHEMA = StructType([
-    StructField("household_id", DoubleType()), StructField("income", DoubleType()),
-    StructField("ratio", DoubleType()), StructField("decision_year", DoubleType()),
-    StructField("weights", ArrayType(DoubleType())), StructField("air_weights", ArrayType(DoubleType())),
-    StructField("crime_weights", ArrayType(DoubleType())),
+    StructField("household_id", LongType()), StructField("label", StringType()),
+    StructField("income", DoubleType()), StructField("ratio", DoubleType()),
+    StructField("decision_year", IntegerType()), StructField("weights", ArrayType(DoubleType())),
+    StructField("air_weights", ArrayType(DoubleType())), StructField("crime_weights", ArrayType(DoubleType())),
 ])
 
 
 def default_scenario(spark: SparkSession, income: float = DEFAULT_INCOME, ratio: float = DEFAULT_RATIO,
                      year: int = DEFAULT_YEAR) -> DataFrame:
     """The default renter or buyer as a one-row scenario table."""
-    row = [(0.0, float(income), float(ratio), float(year), list(DEFAULT_WEIGHTS), list(DEFAULT_AIR_WEIGHTS),
+    row = [(0, "default", float(income), float(ratio), int(year), list(DEFAULT_WEIGHTS), list(DEFAULT_AIR_WEIGHTS),
             list(DEFAULT_CRIME_WEIGHTS))]
-    raw = spark.createDataFrame(row, DEFAULT_SCENARIO_SCHEMA).select(
-        F.col("household_id").cast("bigint"), F.lit("default").alias("label"), "income", "ratio",
-        F.col("decision_year").cast("int"), "weights", "air_weights", "crime_weights",
-    )
-    return scenario_table(raw)
+    return scenario_table(spark.createDataFrame(row, DEFAULT_SCENARIO_SCHEMA))
 
 
 def single_choice(choice: DataFrame) -> DataFrame:
@@ -198,7 +194,7 @@ def scenario_recommendations(spark: SparkSession, folder: str, run: str = "lates
     ``run`` partition of table ``recommendations``, replacing only that run.
     """
     store = TableStore.for_session(spark)
-    checked = check_households(read_source(spark, folder, "households"))
+    checked = check_households(spread(read_source(spark, folder, "households")))
     store.write(checked.where(F.col("reason").isNotNull()), "quarantine")
     result = recommend(expand_weights(checked.where(F.col("reason").isNull())), candidate_table(spark, folder))
     saved = store.replace_partitions(result.withColumn("run", F.lit(run)), "recommendations", ("run",))
