@@ -54,5 +54,10 @@ def spread(df: DataFrame) -> DataFrame:
     For CPU-heavy per-row work on a table stored in a few large files; a table
     already read in enough partitions is returned as it is, unshuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the table as read.
+        return df
+    return df.repartition(cores) if parts < cores else df

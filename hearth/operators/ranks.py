@@ -7,25 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id keeps the partition id above this many bits.
+_ROW_BITS = 33
+
 
 def seeded_ranks(df: DataFrame, columns: Sequence[str], seed: int, out: str = "rank") -> DataFrame:
     """Number the rows 1..n in the order of a seeded hash of their values.
 
     The order depends only on the seed and the values of ``columns`` (ties
     broken by the values themselves), never on partitioning or input order.
-    Rows are range-partitioned by that order, numbered within each partition,
-    and shifted by the running count of the partitions before them, so no
-    task ever holds more than its range.
+    Rows are range-partitioned and sorted by that order, numbered within
+    their partition, and shifted by the row count of the partitions before
+    them (a table of one row per partition), so no task holds more than its
+    range and only the range partitioning shuffles the rows.
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     order = [F.col("_key")] + [F.col(c).asc_nulls_last() for c in columns]
-    ranged = df.withColumn("_key", key).repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    ranged = (
+        df.withColumn("_key", key).repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id()
+                    - F.col("_part").cast("bigint") * F.lit(1 << _ROW_BITS) + F.lit(1))
+    )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a window over it is tiny.
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    ranked = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    ranked = ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_key", "_part", "_local", "_offset"
     )
