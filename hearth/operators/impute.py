@@ -28,33 +28,44 @@ def interpolate_by_position(
     Rows of a partition, sorted by ``order``, take positions 1..n.  A null
     between known values at nearest positions p0 < p < p1 becomes
     v0 + (v1 - v0) * (p - p0) / (p1 - p0); trailing nulls take the last known
-    value; leading nulls stay null.  Known values never change.  Neighbours are
-    found with two running windows (forwards and backwards), so each row costs
-    O(1) and a long series is never rescanned.
+    value; leading nulls stay null.  Known values never change.
+
+    Identical rows are first collapsed into one row with a count (combined
+    inside each task before the shuffle), so a series made of millions of
+    copies costs its distinct rows; each distinct row then covers the
+    position range start..end of its copies.  Neighbours come from two
+    running windows (forwards and backwards), O(1) per row, and the copies
+    are expanded again at the end.  ``order`` must order all columns, so
+    rows that tie on it are identical.
     """
     cols = df.columns
-    ordered = Window.partitionBy(*partition).orderBy(*order)
-    with_pos = df.withColumn("_pos", F.row_number().over(ordered))
-    known = F.when(F.col(value).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(value).alias("v")))
-    forward = Window.partitionBy(*partition).orderBy(F.col("_pos")).rowsBetween(
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    forward = Window.partitionBy(*partition).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    backward = Window.partitionBy(*partition).orderBy(F.col("_pos").desc()).rowsBetween(
+    backward = Window.partitionBy(*partition).orderBy(F.col("_end").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    framed = with_pos.withColumn("_prev", F.last(known, ignorenulls=True).over(forward)).withColumn(
-        "_next", F.last(known, ignorenulls=True).over(backward)
+    v = F.col(value)
+    ranged = copies.withColumn("_end", F.sum("_m").over(forward)).withColumn(
+        "_prev", F.last(F.when(v.isNotNull(), F.struct(F.col("_end").alias("p"), v.alias("v"))), ignorenulls=True)
+        .over(forward)
+    ).withColumn("_start", F.col("_end") - F.col("_m") + F.lit(1))
+    framed = ranged.withColumn(
+        "_next", F.last(F.when(v.isNotNull(), F.struct(F.col("_start").alias("p"), v.alias("v"))), ignorenulls=True)
+        .over(backward)
     )
+    expanded = framed.withColumn("_pos", F.explode(F.sequence(F.col("_start"), F.col("_end"))))
     prev, nxt, pos = F.col("_prev"), F.col("_next"), F.col("_pos")
     filled = (
-        F.when(F.col(value).isNotNull(), F.col(value))
+        F.when(v.isNotNull(), v)
         .when(
             prev.isNotNull() & nxt.isNotNull(),
             prev["v"] + (nxt["v"] - prev["v"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"]),
         )
         .when(prev.isNotNull(), prev["v"])
     )
-    return framed.withColumn(value, filled).select(cols)
+    return expanded.withColumn(value, filled).select(cols)
 
 
 def group_statistics(df: DataFrame, columns: Sequence[str], keys: Sequence[str], stat: str) -> DataFrame:

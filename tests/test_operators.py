@@ -136,3 +136,13 @@ def test_interpolation_is_independent_of_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     w = Window.partitionBy("zip")
     assert a.select(F.count("v").over(w)).count() == 200
+
+
+def test_interpolation_collapses_copies_without_changing_results(spark):
+    # A series where one row is repeated many times, next to distinct rows.
+    rows = [("z", 1, 10.0)] + [("z", 2, None)] * 50 + [("z", 3, None), ("z", 4, 62.0), ("z", 5, None)]
+    df = spark.createDataFrame(rows, "zip string, i int, v double")
+    out = sorted(r.v for r in interpolate_by_position(df, "v", ["zip"], [F.col("i"), F.col("v")]).collect())
+    # Positions 1..55: the copies take 2..51, then 52 (null), 53 (62.0), 54 (trailing).
+    expected = sorted([10.0] + [10.0 + 52.0 * (p - 1) / 52 for p in range(2, 52)] + [10.0 + 52.0 * 51 / 52, 62.0, 62.0])
+    assert out == pytest.approx(expected)
