@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reads, audits and profiles, used by the tests."""
+"""Independent SQL (DuckDB dialect) stating what the reads, audits and profiles return, used by the tests."""
 
 from __future__ import annotations
 

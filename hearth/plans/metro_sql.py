@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metro-by-year jobs, used by the tests."""
+"""Independent SQL (DuckDB dialect) stating what the metro-by-year jobs return, used by the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model inputs, used by the tests."""
+"""Independent SQL (DuckDB dialect) stating what the model inputs return, used by the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel jobs, used by the tests as an independent check.
+"""Independent SQL (DuckDB dialect) stating what the panel jobs return, used by the tests.
 
 Each constant reads the raw tables registered as views under their own names.
 """

@@ -158,26 +158,26 @@ def scenario_weight_columns(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("household_id", *[n for _, _, names in WEIGHT_VECTORS for n in names])
 
 
-def _scenarios_and_candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def scenarios_and_candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return scenario_table(read_source(spark, folder, "households")), candidate_table(spark, folder)
 
 
 def rent_objective(spark: SparkSession, folder: str) -> DataFrame:
     """Rent objective and affordability of every candidate of each household's decision year."""
-    scenarios, candidates = _scenarios_and_candidates(spark, folder)
+    scenarios, candidates = scenarios_and_candidates(spark, folder)
     return pair_scores(scenarios, candidates).select("household_id", "metro", "year", "objective", "affordable")
 
 
 def affordable_metros(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates of each household's decision year whose housing wage fits its budget."""
-    scenarios, candidates = _scenarios_and_candidates(spark, folder)
+    scenarios, candidates = scenarios_and_candidates(spark, folder)
     pairs = pair_scores(scenarios, candidates)
     return pairs.where(F.col("affordable")).select("household_id", "metro", "year", "housing_wage", "cap")
 
 
 def penalized_objective(spark: SparkSession, folder: str) -> DataFrame:
     """Rent objective plus a one-million penalty when unaffordable, for every scorable pair."""
-    scenarios, candidates = _scenarios_and_candidates(spark, folder)
+    scenarios, candidates = scenarios_and_candidates(spark, folder)
     pairs = pair_scores(scenarios, candidates).where(
         F.col("objective").isNotNull() & F.col("affordable").isNotNull()
     )
@@ -203,7 +203,7 @@ def scenario_recommendations(spark: SparkSession, folder: str, run: str = "lates
 
 def affordable_metro_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For every household: candidates of its year with a wage, and how many of those it can afford."""
-    scenarios, candidates = _scenarios_and_candidates(spark, folder)
+    scenarios, candidates = scenarios_and_candidates(spark, folder)
     rows = with_candidates(scenarios, candidate_lists(candidates))
     priced, affordable = count_candidates(RENT)
     return rows.select("household_id", priced.alias("candidate_count"), affordable.alias("affordable_count"))
@@ -211,7 +211,7 @@ def affordable_metro_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_search(spark: SparkSession, folder: str) -> DataFrame:
     """The sampled stand-in for exact selection: best affordable metro among 271 random draws."""
-    scenarios, candidates = _scenarios_and_candidates(spark, folder)
+    scenarios, candidates = scenarios_and_candidates(spark, folder)
     return sampled_recommend(scenarios, candidates).select(
         "household_id", "year", "method", "metro", "objective", "status"
     )
@@ -219,7 +219,7 @@ def sampled_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def method_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Exact against sampled recommendations per household."""
-    scenarios, candidates = _scenarios_and_candidates(spark, folder)
+    scenarios, candidates = scenarios_and_candidates(spark, folder)
     candidates = candidates.persist()
     return compare_methods(recommend(scenarios, candidates), sampled_recommend(scenarios, candidates))
 

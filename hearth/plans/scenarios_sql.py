@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the household scenario jobs, used by the tests."""
+"""Independent SQL (DuckDB dialect) stating what the household scenario jobs return, used by the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reads, audits and profiles against reference SQL on the odd rows."""
+"""Reads, audits and profiles against independent DuckDB SQL on the odd rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Model inputs against reference SQL; linear solvers against NumPy; trees, bundles and approximations by their laws."""
+"""Model inputs against independent DuckDB SQL; linear solvers against NumPy; trees, bundles and approximations by their laws."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The panel build and its three cleaning recipes against reference SQL."""
+"""The panel build and its three cleaning recipes against independent DuckDB SQL."""
 
 from __future__ import annotations
 

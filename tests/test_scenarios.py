@@ -1,4 +1,4 @@
-"""Metro tables and household selection against reference SQL, plus the laws of the sampled search."""
+"""Metro tables and household selection against independent DuckDB SQL, plus the laws of the sampled search."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def test_sampled_search_laws(spark, small):
 
 
 def test_sampled_search_is_repeatable_across_partitionings(spark, small):
-    households, candidates = scenarios._scenarios_and_candidates(spark, small)
+    households, candidates = scenarios.scenarios_and_candidates(spark, small)
     a = scenarios.sampled_recommend(households, candidates).collect()
     b = scenarios.sampled_recommend(households.repartition(7), candidates).collect()
     assert sorted(a) == sorted(b)
