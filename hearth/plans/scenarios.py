@@ -107,16 +107,20 @@ def report_choices(rows: DataFrame, method: str) -> DataFrame:
     )
 
 
-def compare_methods(exact: DataFrame, sampled: DataFrame) -> DataFrame:
-    """Exact and sampled choices side by side, with an agreement flag and the objective gap."""
-    e = exact.select("household_id", F.col("metro").alias("exact_metro"), F.col("objective").alias("exact_objective"))
-    s = sampled.select("household_id", F.col("metro").alias("sampled_metro"),
-                       F.col("objective").alias("sampled_objective"))
-    both = e.join(s, "household_id", "full")
+def compare_methods(scenarios: DataFrame, candidates: DataFrame, obj: Objective = RENT,
+                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Exact and sampled choices side by side, with an agreement flag and the objective gap.
+
+    Both choices are made in the same household row, so the comparison needs
+    no join and no shuffle.
+    """
+    rows = with_candidates(scenarios, candidate_lists(candidates, max_rows))
+    both = best_sampled(best_exact(rows, obj, out="_exact"), obj, out="_sampled")
+    e, s = F.col("_exact"), F.col("_sampled")
     return both.select(
-        "household_id", "exact_metro", "sampled_metro", "exact_objective", "sampled_objective",
-        F.col("exact_metro").eqNullSafe(F.col("sampled_metro")).alias("same"),
-        (F.col("sampled_objective") - F.col("exact_objective")).alias("gap"),
+        "household_id", e["metro"].alias("exact_metro"), s["metro"].alias("sampled_metro"),
+        e["objective"].alias("exact_objective"), s["objective"].alias("sampled_objective"),
+        e["metro"].eqNullSafe(s["metro"]).alias("same"), (s["objective"] - e["objective"]).alias("gap"),
     )
 
 
@@ -220,8 +224,7 @@ def sampled_search(spark: SparkSession, folder: str) -> DataFrame:
 def method_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Exact against sampled recommendations per household."""
     scenarios, candidates = scenarios_and_candidates(spark, folder)
-    candidates = candidates.persist()
-    return compare_methods(recommend(scenarios, candidates), sampled_recommend(scenarios, candidates))
+    return compare_methods(scenarios, candidates)
 
 
 def best_metro_rent(spark: SparkSession, folder: str) -> DataFrame:
