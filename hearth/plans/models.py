@@ -289,7 +289,8 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 
-def _forest(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
+def forest_model(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
+    """The 100-tree forest of this folder's training rows, fitted once per process and saved."""
     store = TableStore.for_session(spark)
     key = (store.root, folder_signature(folder), "forest")
 
@@ -301,7 +302,8 @@ def _forest(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
     return cached_fit(key, fit)
 
 
-def _boosted(spark: SparkSession, folder: str) -> GBTRegressionModel:
+def boosted_model(spark: SparkSession, folder: str) -> GBTRegressionModel:
+    """The 200-tree boosted model of this folder's training rows, fitted once per process and saved."""
     store = TableStore.for_session(spark)
     key = (store.root, folder_signature(folder), "boosted")
 
@@ -315,14 +317,14 @@ def _boosted(spark: SparkSession, folder: str) -> GBTRegressionModel:
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Fit (and save) the 100-tree forest; score it on the train and test rows."""
-    inputs, model = training_inputs(spark, folder), _forest(spark, folder)
+    inputs, model = training_inputs(spark, folder), forest_model(spark, folder)
     parts = {s: predict_tree(model, df, inputs.features) for s, df in (("train", inputs.train), ("test", inputs.test))}
     return split_metrics("random_forest", parts, inputs.target)
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Fit (and save) the 200-tree boosted model; score it on the train and test rows."""
-    inputs, model = training_inputs(spark, folder), _boosted(spark, folder)
+    inputs, model = training_inputs(spark, folder), boosted_model(spark, folder)
     parts = {s: predict_tree(model, df, inputs.features) for s, df in (("train", inputs.train), ("test", inputs.test))}
     return split_metrics("gradient_boosting", parts, inputs.target)
 
@@ -339,7 +341,7 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     line = linear.prediction(inputs.features, b, w)
     linear_parts = {s: df.withColumn("prediction", line) for s, df in (("test", inputs.test), ("held_out", held))}
     out = split_metrics("linear_regression", linear_parts, inputs.target)
-    for name, model in (("random_forest", _forest(spark, folder)), ("gradient_boosting", _boosted(spark, folder))):
+    for name, model in (("random_forest", forest_model(spark, folder)), ("gradient_boosting", boosted_model(spark, folder))):
         parts = {s: predict_tree(model, df, inputs.features) for s, df in (("test", inputs.test), ("held_out", held))}
         out = out.unionByName(split_metrics(name, parts, inputs.target))
     return out
@@ -361,6 +363,6 @@ def importance_rows(model_name: str, features: Sequence[str], importances) -> li
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importance of each feature in the forest and the boosted model, ranked."""
     inputs = training_inputs(spark, folder)
-    rows = importance_rows("random_forest", inputs.features, _forest(spark, folder).featureImportances)
-    rows += importance_rows("gradient_boosting", inputs.features, _boosted(spark, folder).featureImportances)
+    rows = importance_rows("random_forest", inputs.features, forest_model(spark, folder).featureImportances)
+    rows += importance_rows("gradient_boosting", inputs.features, boosted_model(spark, folder).featureImportances)
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)

@@ -90,7 +90,8 @@ def _fitted(spark: SparkSession, folder: str, target: str = LABEL) -> PriceModel
 
     def fit() -> PriceModel:
         inputs = models.training_inputs(spark, folder, target)
-        price = PriceModel(models.fit_forest(inputs), inputs.stats, target)
+        forest = models.forest_model(spark, folder) if target == LABEL else models.fit_forest(inputs)
+        price = PriceModel(forest, inputs.stats, target)
         save_bundle(spark, store.path(BUNDLE), price)
         return price
 

@@ -41,7 +41,7 @@ CV_FOLDS = 5
 FOREST_TREES = 100
 # Spark trees need a depth bound; this one is deep enough to fit the panel closely.
 FOREST_MAX_DEPTH = 12
-FOREST_MAX_BINS = 64
+FOREST_MAX_BINS = 32
 # Split statistics each tree-growing task may hold, in MB; small enough that
 # eight concurrent tasks fit a one-gigabyte heap.
 TREE_MEMORY_MB = 64
