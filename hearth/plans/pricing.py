@@ -249,4 +249,9 @@ def model_comparison_study(spark: SparkSession, folder: str) -> DataFrame:
         model = fit(inputs)
         preds = {s: models.predict_tree(model, df, inputs.features) for s, df in parts.items()}
         out = out.unionByName(models.split_metrics(name, preds, inputs.target).withColumn("alpha", F.lit(None).cast("double")))
-    return out.select("model", "alpha", "split", "rows", "mae", "rmse", "r2")
+    # The study's metrics are small; keep them and release the cached training rows.
+    result = TableStore.for_session(spark).write(
+        out.select("model", "alpha", "split", "rows", "mae", "rmse", "r2"), "model_comparison"
+    )
+    inputs.train.unpersist()
+    return result

@@ -39,8 +39,9 @@ RIDGE_ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 LASSO_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
 CV_FOLDS = 5
 FOREST_TREES = 100
-# Spark trees need a depth bound; this one is deep enough to fit the panel closely.
-FOREST_MAX_DEPTH = 12
+# Spark trees need a depth bound; depth 10 fits the panel closely while a
+# 100-tree forest stays small enough for a one-gigabyte driver heap.
+FOREST_MAX_DEPTH = 10
 FOREST_MAX_BINS = 32
 # Split statistics each tree-growing task may hold, in MB; small enough that
 # eight concurrent tasks fit a one-gigabyte heap.
