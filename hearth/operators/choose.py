@@ -23,7 +23,7 @@ from hearth.functions.scores import (
     objective,
     rent_burden,
 )
-from hearth.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from hearth.operators.joins import BROADCAST_MAX_ROWS
 from hearth.presets import BUY_MONTHS, BUY_YEARS, OBJECTIVE_DIGITS, SAMPLED_DRAWS, SEED
 
 Metric = Callable[[str], Column]
@@ -67,20 +67,43 @@ BUY = Objective(
 )
 
 
-def candidate_lists(candidates: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """One row per year: that year's candidates as an array of structs sorted by metro.
+def fits_in_arrays(candidates: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether the candidate table is small enough to ship whole to every task (counts at most max_rows + 1)."""
+    return candidates.limit(max_rows + 1).count() <= max_rows
 
-    The candidate table is size-checked first; the per-year arrays it yields
-    are what every household task receives.
+
+def candidate_lists(candidates: DataFrame) -> DataFrame:
+    """One row per year: that year's candidates as an array of structs sorted by metro, for broadcast.
+
+    Callers check the candidate table with ``fits_in_arrays`` first.
     """
-    checked = bounded_broadcast(candidates, max_rows)
     fields = [c for c in candidates.columns if c not in ("metro", "year")]
-    per_year = checked.groupBy("year").agg(
+    per_year = candidates.groupBy("year").agg(
         F.array_sort(F.collect_list(F.struct("metro", *fields))).alias("candidates")
     )
     return F.broadcast(per_year.withColumnRenamed("year", "decision_year"))
 
 
+def best_by_join(households: DataFrame, candidates: DataFrame, obj: Objective, out: str = "_best") -> DataFrame:
+    """``best_exact`` for a candidate table too large to broadcast.
+
+    Households meet the candidates of their decision year in a (shuffled)
+    join; the arg-min per household is an aggregate combined inside each task
+    before its shuffle; households without an affordable candidate keep their
+    row through a left join back.
+    """
+    cands = candidates.withColumnRenamed("year", "decision_year")
+    value = obj.score()
+    pairs = households.join(cands, "decision_year").select(
+        "household_id",
+        F.when(obj.affordable() & value.isNotNull(), F.struct(
+            F.round(value, OBJECTIVE_DIGITS).alias("score"), F.col("metro").alias("metro"), value.alias("objective")
+        )).alias("_choice"),
+    )
+    best = pairs.groupBy("household_id").agg(F.min("_choice").alias(out))
+    return households.join(best, "household_id", "left")
+
+
 def with_candidates(households: DataFrame, lists: DataFrame) -> DataFrame:
     """Attach the decision year's candidate array (null when the year has none)."""
     return households.join(lists, "decision_year", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.dates import epoch_seconds, month_label, month_start
 from hearth.operators import linear
-from hearth.operators.choose import BUY, best_exact, best_sampled, candidate_lists, with_candidates
+from hearth.operators.choose import BUY
 from hearth.operators.conform import recoded_metro
 from hearth.operators.scale import stats_frame, stats_from_frame, unscale
 from hearth.plans import models
@@ -222,9 +222,9 @@ def recommend_end_to_end(
     then choose a metro for the default buyer exactly and by sampling."""
     train_price_model(spark, folder, train=train)
     candidates = _buy_candidates(spark, folder)
-    rows = with_candidates(default_scenario(spark, income), candidate_lists(candidates))
-    exact = report_choices(best_exact(rows, BUY), "exact")
-    sampled = report_choices(best_sampled(rows, BUY), "sampled")
+    buyer = default_scenario(spark, income)
+    exact = recommend(buyer, candidates, BUY, method="exact")
+    sampled = sampled_recommend(buyer, candidates, BUY)
     return exact.unionByName(sampled).select("method", "year", "metro", "objective", "status")
 
 

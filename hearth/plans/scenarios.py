@@ -18,10 +18,12 @@ from hearth.functions.scores import AIR_WEIGHT_NAMES, CRIME_WEIGHT_NAMES, WEIGHT
 from hearth.operators.choose import (
     RENT,
     Objective,
+    best_by_join,
     best_exact,
     best_sampled,
     candidate_lists,
     count_candidates,
+    fits_in_arrays,
     with_candidates,
 )
 from hearth.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, spread
@@ -86,15 +88,28 @@ def pair_scores(
 
 def recommend(scenarios: DataFrame, candidates: DataFrame, obj: Objective = RENT, method: str = "exact",
               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """One row per household: its best affordable metro by ``obj``, or status 'no_solution'."""
-    rows = with_candidates(scenarios, candidate_lists(candidates, max_rows))
+    """One row per household: its best affordable metro by ``obj``, or status 'no_solution'.
+
+    Small candidate tables (the usual metros x years) are broadcast as
+    per-year arrays and the choice is made in each household's row; beyond
+    ``max_rows`` candidates the choice is a join and a per-household aggregate.
+    """
+    if not fits_in_arrays(candidates, max_rows):
+        return report_choices(best_by_join(scenarios, candidates, obj), method)
+    rows = with_candidates(scenarios, candidate_lists(candidates))
     return report_choices(best_exact(rows, obj), method)
 
 
 def sampled_recommend(scenarios: DataFrame, candidates: DataFrame, obj: Objective = RENT,
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """One row per household: the best affordable metro among its random draws."""
-    rows = with_candidates(scenarios, candidate_lists(candidates, max_rows))
+    """One row per household: the best affordable metro among its random draws.
+
+    The draws index each year's candidate array, so the candidate table must
+    pass the broadcast size check.
+    """
+    if not fits_in_arrays(candidates, max_rows):
+        raise ValueError(f"sampled search needs at most {max_rows} candidates; use exact selection")
+    rows = with_candidates(scenarios, candidate_lists(candidates))
     return report_choices(best_sampled(rows, obj), "sampled")
 
 
@@ -114,7 +129,9 @@ def compare_methods(scenarios: DataFrame, candidates: DataFrame, obj: Objective
     Both choices are made in the same household row, so the comparison needs
     no join and no shuffle.
     """
-    rows = with_candidates(scenarios, candidate_lists(candidates, max_rows))
+    if not fits_in_arrays(candidates, max_rows):
+        raise ValueError(f"sampled search needs at most {max_rows} candidates; use exact selection")
+    rows = with_candidates(scenarios, candidate_lists(candidates))
     both = best_sampled(best_exact(rows, obj, out="_exact"), obj, out="_sampled")
     e, s = F.col("_exact"), F.col("_sampled")
     return both.select(
@@ -208,6 +225,15 @@ def scenario_recommendations(spark: SparkSession, folder: str, run: str = "lates
 def affordable_metro_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For every household: candidates of its year with a wage, and how many of those it can afford."""
     scenarios, candidates = scenarios_and_candidates(spark, folder)
+    pairs = pair_scores(scenarios, candidates)
+    if not fits_in_arrays(candidates):
+        counts = pairs.groupBy("household_id").agg(
+            F.count("priced").alias("candidate_count"), F.count_if(F.col("affordable")).alias("affordable_count")
+        )
+        return scenarios.select("household_id").join(counts, "household_id", "left").select(
+            "household_id", F.coalesce("candidate_count", F.lit(0)).alias("candidate_count"),
+            F.coalesce("affordable_count", F.lit(0)).alias("affordable_count"),
+        )
     rows = with_candidates(scenarios, candidate_lists(candidates))
     priced, affordable = count_candidates(RENT)
     return rows.select("household_id", priced.alias("candidate_count"), affordable.alias("affordable_count"))

@@ -71,3 +71,11 @@ def test_selection_hand_worked_case(spark):
     assert only_c.status == "no_solution" and only_c.metro is None
     sampled = scenarios.sampled_recommend(default, candidates.where("metro = 'C'")).first()
     assert sampled.status == "no_solution"
+
+
+def test_join_path_matches_array_path(spark, small):
+    # Forcing a zero-row bound sends exact selection through the join and per-household aggregate.
+    households, candidates = scenarios.scenarios_and_candidates(spark, small)
+    by_arrays = scenarios.recommend(households, candidates).collect()
+    by_join = scenarios.recommend(households, candidates, max_rows=0).collect()
+    assert sorted(by_arrays) == sorted(by_join)
