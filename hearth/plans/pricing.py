@@ -24,10 +24,10 @@ from hearth.plans.metro import SCALED_COLUMNS, metro_year_dataset
 from hearth.plans.panel import clean_panel, clean_panel_median
 from hearth.plans.scenarios import (
     RECOMMENDATION_COLUMNS,
-    report_choices,
     default_scenario,
     pair_scores,
     recommend,
+    sampled_recommend,
     scenario_table,
     single_choice,
 )
