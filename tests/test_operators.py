@@ -60,6 +60,7 @@ def test_cascade_uses_the_already_filled_column(spark):
 
 
 def test_text_and_date_functions(spark):
+    # Place names and dates below are made up for the test.
     df = spark.createDataFrame(
         [("Napa, CA", "\tVarden County ", "2021-01-31", "Feb"), ("A, CA, CA", "X", "2019-02-30", "dec"),
          (None, None, "31/01/2020", None)],
@@ -94,6 +95,7 @@ def test_facility_counts_keep_zip_text_as_stored(spark):
     assert got == {"a": 2, " a": 1, "a-1": 1}
 
 
+# Geography rows made up for the test, one per recode rule.
 @pytest.mark.parametrize("metro,city,county,expected", [
     ("Sacramento-Roseville-Folsom", None, "X", "Sacramento-Roseville-Arden-Arcade"),
     ("Anything", "Irvine", "San Benito County", "San Benito County"),
