@@ -126,3 +126,24 @@ def test_approximate_distinct_zip_counts(spark, small):
 
 def test_training_columns_in_order(spark, small):
     assert models.ml_dataset(spark, small).columns == ["zip", "date", *MODEL_COLUMNS]
+
+
+def test_approximate_fill_medians_within_rank_error(spark, small):
+    got = approx.approx_fill_medians(spark, small).toPandas()
+    con = duck(small)
+    from hearth.plans import panel_sql
+
+    con.execute(f"CREATE TABLE p AS {panel_sql.PANEL_SQL}")
+    assert len(got) > 0
+    for r in got.itertuples():
+        if r.scope == "county":
+            vals = con.sql(f"SELECT {r.column} AS v FROM p WHERE county = ? AND {r.column} IS NOT NULL",
+                           params=[r.group_key]).df()["v"].sort_values().to_numpy()
+        else:
+            vals = con.sql(f"SELECT {r.column} AS v FROM p WHERE year = ? AND {r.column} IS NOT NULL",
+                           params=[int(r.group_key)]).df()["v"].sort_values().to_numpy()
+        assert r.known == len(vals)
+        lo = np.searchsorted(vals, r.median_value, "left")
+        hi = np.searchsorted(vals, r.median_value, "right")
+        middle = (len(vals) - 1) / 2
+        assert lo - 0.01 * len(vals) - 1 <= middle <= hi + 0.01 * len(vals)

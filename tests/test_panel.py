@@ -25,3 +25,15 @@ def test_panel_keeps_every_value_row_at_least_once(spark, small):
     built = panel.build_panel(spark, small)
     assert built.count() >= src.count()
     assert built.columns == list(panel.PANEL_COLUMNS)
+
+
+def test_panel_is_the_same_when_no_lookup_may_be_broadcast(spark, odd):
+    # A zero-row bound sends every lookup through a shuffled join instead of a broadcast.
+    from hearth.sources.readers import PANEL_SOURCES, load_sources
+
+    src = load_sources(spark, odd, PANEL_SOURCES)
+    broadcast = panel.join_panel(src)
+    shuffled = panel.join_panel(src, max_broadcast_rows=0)
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    cleaned = panel.clean_default(shuffled, max_broadcast_rows=0)
+    assert cleaned.exceptAll(panel.clean_default(broadcast)).count() == 0
