@@ -79,3 +79,22 @@ def test_join_path_matches_array_path(spark, small):
     by_arrays = scenarios.recommend(households, candidates).collect()
     by_join = scenarios.recommend(households, candidates, max_rows=0).collect()
     assert sorted(by_arrays) == sorted(by_join)
+
+
+def test_validation_reasons_in_order(spark):
+    # Households made up for the test, each failing a different check first.
+    six, three = [0.1] * 6, [1.0] * 3
+    rows = [
+        (1, "ok", 50.0, 0.4, 2024, six, six, three),
+        (2, "no income", None, None, 2024, six, six, three),
+        (3, "no ratio", 50.0, None, 2024, [0.1] * 5, six, three),
+        (4, "short weights", 50.0, 0.4, 2024, [0.1] * 5, six, three),
+        (5, "null air weight", 50.0, 0.4, 2024, six, [0.1, None, 0.1, 0.1, 0.1, 0.1], three),
+        (6, "four crime weights", 50.0, 0.4, 2024, six, six, [1.0] * 4),
+        (7, "missing air weights", 50.0, 0.4, 2024, six, None, three),
+    ]
+    schema = ("household_id bigint, label string, income double, ratio double, decision_year int, "
+              "weights array<double>, air_weights array<double>, crime_weights array<double>")
+    checked = {r.household_id: r.reason for r in scenarios.check_households(spark.createDataFrame(rows, schema)).collect()}
+    assert checked == {1: None, 2: "income", 3: "ratio", 4: "weights", 5: "air_weights", 6: "crime_weights",
+                       7: "air_weights"}
