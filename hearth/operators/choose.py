@@ -4,7 +4,8 @@ Each decision year's candidates (a few dozen metros) are gathered into one
 array sorted by metro and broadcast.  A household row then scores, filters
 and picks from that array with higher-order functions, so recommending for
 a billion households is a map-only job: the household table is never
-shuffled, and nothing about a household leaves its task.
+shuffled, and nothing about a household leaves its task.  A candidate table
+beyond the broadcast bound goes through ``best_by_join`` instead.
 """
 
 from __future__ import annotations
