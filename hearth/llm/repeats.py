@@ -168,8 +168,16 @@ def _join_words(words, kept: np.ndarray, rows: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(rows.size - 1, pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
 
 
+def _first_copies(found: DataFrame) -> DataFrame:
+    return found.groupBy("content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"),
+        # Only the first place in a document counts; the others are marked as again.
+        F.expr("min_by(start * 256L + windows, doc_id) FILTER (WHERE NOT again)").alias("span"),
+    )
+
+
 def _later_copies(found: DataFrame, first: DataFrame) -> DataFrame:
-    """Every occurrence of a content but its earliest."""
+    """Every segment but the earliest of its content."""
     first = first.select("content", F.col("doc_id").alias("first_doc"))
     return (
         found.join(first, "content").where(F.col("again") | (F.col("doc_id") > F.col("first_doc")))
@@ -177,48 +185,35 @@ def _later_copies(found: DataFrame, first: DataFrame) -> DataFrame:
     )
 
 
-def _first_copies(found: DataFrame) -> DataFrame:
-    return found.groupBy("content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"),
-        # Only the first place in a document counts; the others are marked as again.
-        F.expr("min_by(start * 256L + windows, doc_id) FILTER (WHERE NOT again)").alias("span"),
-    )
+def _later_windows(single: DataFrame) -> DataFrame:
+    """Every single window but the earliest of its content."""
+    place = F.struct("doc_id", "start")
+    first = single.groupBy("content").agg(F.min(place).alias("first"))
+    return single.join(first, "content").where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
 
 
 def repeated_windows(spark: SparkSession, docs: DataFrame, n: int = WINDOW) -> DataFrame:
     """Runs of windows that stand earlier too: doc_id, start (word, from 0), windows (how many in a row)."""
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = docs.mapInArrow(_list_segments(n), _SEGMENTS)
+    docs = docs.where("doc_id IS NOT NULL")
+    found = docs.select("doc_id", "text").mapInArrow(_list_segments(n), _SEGMENTS)
     contents = written(spark, _first_copies(found), "segments").withColumn("anchor", F.shiftright("content", 32))
     shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
     shared = written(spark, contents.join(shared, "anchor").select("anchor", "contents", "doc_id", "span"), "shared-anchors")
-    shards = max(1, shared.where(F.col("contents") <= ANCHOR_CONTENTS).count() // SHARD_SEGMENTS)
-
-    def texts_of(segments: DataFrame) -> DataFrame:
-        lists = segments.groupBy("doc_id").agg(F.collect_list(F.struct("span", "shard")).alias("held"))
-        return docs.join(lists.select("doc_id", F.col("held.span").alias("spans"), F.col("held.shard").alias("shards")), "doc_id")
-
-    shared = shared.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     few, many = (shared.where(x) for x in (F.col("contents") <= ANCHOR_CONTENTS, F.col("contents") > ANCHOR_CONTENTS))
-    passages = texts_of(few).mapInArrow(_cut_passages(n, False), "shard bigint, passage string, doc_id bigint, start int")
-    searched = passages.groupBy("shard").applyInArrow(_search_shard(n), "doc_id bigint, start int, windows int")
-    parts = [_later_copies(found, contents.where("copies > 1")), searched]
-    if many.take(1):
-        single = written(spark, texts_of(many).mapInArrow(_cut_passages(n, True), "content bigint, doc_id bigint, start int"), "windows")
-        single = single.withColumns({"windows": F.lit(1), "again": F.lit(False)})
-        parts.append(_later_windows(single))
-    return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0].unionByName(parts[1]).unionByName(parts[2])
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, few.count() // SHARD_SEGMENTS)))
 
+    def with_text(segments: DataFrame) -> DataFrame:
+        lists = segments.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("span", shard.alias("shard"))).alias("_held"))
+        # All columns of docs stay, so that this join and the one that drops the words share one shuffle of the texts.
+        return docs.join(lists, F.col("doc_id") == F.col("_of")).select(*docs.columns, F.col("_held.span").alias("spans"), F.col("_held.shard").alias("shards"))
 
-def _later_windows(single: DataFrame) -> DataFrame:
-    """Every window but the earliest of its content; a document may hold one content several times."""
-    first_doc = single.groupBy("content").agg(F.min("doc_id").alias("first_doc"))
-    own = single.groupBy("content", "doc_id").agg(F.min("start").alias("first_start"))
-    return (
-        single.join(first_doc, "content").join(own, ["content", "doc_id"])
-        .where((F.col("doc_id") > F.col("first_doc")) | (F.col("start") > F.col("first_start")))
-        .select("doc_id", "start", "windows")
-    )
+    passages = with_text(few).mapInArrow(_cut_passages(n, False), "shard bigint, passage string, doc_id bigint, start int")
+    repeats = _later_copies(found, contents.where("copies > 1")).union(
+        passages.groupBy("shard").applyInArrow(_search_shard(n), "doc_id bigint, start int, windows int"))
+    if many.take(1):
+        repeats = repeats.union(_later_windows(
+            with_text(many).mapInArrow(_cut_passages(n, True), "content bigint, doc_id bigint, start int")))
+    return repeats
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, n: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -227,22 +222,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, n: int = WINDOW, carry:
     Earlier means in a document of smaller doc_id, or before in the same document; windows are judged on the input,
     not on what is left of it.  Returns doc_id, the columns in ``carry``, ``kept`` (the words left, joined by one
     space), ``n_words`` and ``n_removed``.  A null text has no words, a text of fewer than ``n`` words loses none,
-    and rows that share a doc_id never count as earlier than each other.
+    rows that share a doc_id never count as earlier than each other, and rows without a doc_id, which have no place
+    in the order, are left out.
     """
     columns = ["doc_id", *(c for c in carry if c != "doc_id")]
-    runs = repeated_windows(spark, docs, n)
-    spans = runs.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.expr("start * 256L + windows")).alias("_spans"))
-    body = docs.select(*columns, F.col("text").alias("_text"))
-    body = body.join(spans, F.col("doc_id") == F.col("_of"), "left").select(*columns, F.col("_text"), "_spans")
-    return body.mapInArrow(
-        _renamed(_drop_words(n, columns)),
-        ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema), "kept string, n_words bigint, n_removed bigint"]),
-    )
-
-
-def _renamed(run):
-    names = {"_text": "text", "_spans": "spans"}
-    return lambda batches: run(b.rename_columns([names.get(c, c) for c in b.schema.names]) for b in batches)
+    docs = docs.select(*columns, "text").where("doc_id IS NOT NULL")
+    spans = repeated_windows(spark, docs, n).groupBy(F.col("doc_id").alias("_of")).agg(
+        F.collect_list(F.expr("start * 256L + windows")).alias("spans"))
+    types = {f.name: f.dataType.simpleString() for f in docs.schema}
+    return docs.join(spans, F.col("doc_id") == F.col("_of"), "left").select(*docs.columns, "spans").mapInArrow(
+        _drop_words(n, columns), ", ".join([*(f"`{c}` {types[c]}" for c in columns), "kept string, n_words bigint, n_removed bigint"]))
 
 
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
