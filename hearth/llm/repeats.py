@@ -226,7 +226,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, n: int = WINDOW, carry:
     in the order, are left out.
     """
     columns = ["doc_id", *(c for c in carry if c != "doc_id")]
-    docs = docs.select(*columns, "text").where("doc_id IS NOT NULL")
+    docs = docs.select(*dict.fromkeys([*columns, "text"])).where("doc_id IS NOT NULL")
     spans = repeated_windows(spark, docs, n).groupBy(F.col("doc_id").alias("_of")).agg(
         F.collect_list(F.expr("start * 256L + windows")).alias("spans"))
     types = {f.name: f.dataType.simpleString() for f in docs.schema}
