@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.expressions import let
-from hearth.llm.tables import read_table
+from hearth.llm.tables import read_table, written
 
 #: Phrases that count wherever they stand in full: label, then words.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
@@ -70,7 +70,7 @@ def scan(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     A null or empty text has no words and no labels; rows that share a doc_id are read as one document.
     """
-    votes = alignments(spark, docs)
+    votes = written(spark, alignments(spark, docs), "license-votes")  # a few rows for each document, read three times
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     step = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DIAGONAL_GAP, F.lit(True))
     notices = votes.where("NOT whole AND template >= 0").withColumn("new", step.cast("int"))
