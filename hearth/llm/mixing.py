@@ -22,7 +22,7 @@ BUDGET = 1.5
 HELPINGS = 2
 SEED = 7
 #: Queued documents in one range, about.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 5_000
 
 
 def targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
