@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.scores import (
@@ -69,8 +69,8 @@ BUY = Objective(
 
 
 def fits_in_arrays(candidates: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether the candidate table is small enough to ship whole to every task (counts at most max_rows + 1)."""
-    return candidates.limit(max_rows + 1).count() <= max_rows
+    """Whether the candidate table is small enough to ship whole to every task."""
+    return candidates.count() <= max_rows
 
 
 def candidate_lists(candidates: DataFrame) -> DataFrame:
@@ -178,6 +178,26 @@ def best_sampled(
     return drawn.withColumn(out, F.when(F.col("_n") > 0, F.array_min(chosen))).drop("_pool", "_n", "_picks")
 
 
+def sampled_by_join(
+    households: DataFrame, candidates: DataFrame, obj: Objective, draws: int = SAMPLED_DRAWS, seed: int = SEED, out: str = "_best"
+) -> DataFrame:
+    """``best_sampled`` for a candidate table too large to broadcast: the same draws, over candidates numbered by a window."""
+    fields = [c for c in candidates.columns if c not in ("metro", "year")]
+    value = obj.score()
+    pairs = households.join(candidates.withColumnRenamed("year", "decision_year"), "decision_year").select(
+        "household_id", F.struct("metro", *fields).alias("_candidate"), value.alias("objective"), obj.affordable().alias("affordable"),
+    ).where(F.col("objective").isNotNull() & F.col("affordable").isNotNull())
+    own = Window.partitionBy("household_id")
+    numbered = pairs.withColumn("_i", F.row_number().over(own.orderBy("_candidate")) - 1).withColumn("_n", F.count(F.lit(1)).over(own))
+    picks = F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.lit(draws - 1)), lambda j: F.pmod(F.xxhash64(F.lit(seed), F.col("household_id"), j), F.col("_n"))))
+    first_draw = F.array_position(picks, F.col("_i").cast("bigint"))
+    drawn = numbered.withColumn("first_draw", first_draw).where((F.col("first_draw") > 0) & F.col("affordable"))
+    best = drawn.groupBy("household_id").agg(F.min(F.struct(
+        F.round("objective", OBJECTIVE_DIGITS).alias("score"), "first_draw", F.col("_candidate.metro").alias("metro"), "objective")).alias(out))
+    return households.join(best, "household_id", "left")
+
+
 def count_candidates(obj: Objective) -> tuple[Column, Column]:
     """(candidates with a priced value, of which affordable) in the household's year."""
     cands = F.col("candidates")

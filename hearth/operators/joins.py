@@ -13,15 +13,15 @@ BROADCAST_MAX_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, keep: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a big
-    table.  Beyond the bound the table is returned unmarked and Spark plans a
+    Counting combines inside each task, so it moves one number for each.
+    Beyond the bound the table is returned unmarked and Spark plans a
     shuffled join.  With ``keep`` the table is cached first, so a derived
     lookup (an aggregate, a windowed statistic) is computed once for the
     check and the join.
     """
     if keep:
         df = df.persist()
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -31,7 +31,7 @@ def bounded_broadcasts(lookups: dict[str, DataFrame], max_rows: int = BROADCAST_
         return {}
     counted = None
     for name, df in lookups.items():
-        part = df.limit(max_rows + 1).select(F.lit(name).alias("lookup"))
+        part = df.select(F.lit(name).alias("lookup"))
         counted = part if counted is None else counted.unionByName(part)
     sizes = {r["lookup"]: r["n"] for r in counted.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {name: F.broadcast(df) if sizes.get(name, 0) <= max_rows else df for name, df in lookups.items()}

@@ -7,19 +7,24 @@ inside each task before any shuffle); wide results are turned long with
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.dates import parse_ymd
 from hearth.operators.conform import air_quality_shares as shares_of
 from hearth.operators.conform import facility_counts, unemployment_monthly as monthly
-from hearth.plans.panel import PANEL_COLUMNS, build_panel, clean_panel, clean_panel_median
+from hearth.plans.panel import PANEL_COLUMNS, build_panel, clean_panel, clean_panel_median, join_panel
 from hearth.presets import HELD_OUT_FROM_YEAR
-from hearth.sources.readers import read_source
+from hearth.sources.readers import PANEL_SOURCES, load_sources, read_source
 
 NUMERIC_TYPES = {"int": "int", "bigint": "bigint", "double": "double"}
 
 
+LOG = logging.getLogger(__name__)
+
+
 def typed_values(home_values: DataFrame, observation: Observation | None = None) -> DataFrame:
     """The value series with its month-end text read as a date and a flag for unreadable dates.
 
@@ -134,8 +139,10 @@ def date_at_fraction(rows: DataFrame, fraction: float = 0.8) -> DataFrame:
 # Jobs over a folder of source tables.
 
 def home_values_typed_read(spark: SparkSession, folder: str) -> DataFrame:
-    """The value series with parsed dates; the count of bad dates is the observed metric ``bad_dates``."""
-    return typed_values(read_source(spark, folder, "home_values"), Observation("home_values_read"))
+    """The value series with parsed dates; how many dates are unreadable goes to the log."""
+    values = typed_values(read_source(spark, folder, "home_values"))
+    LOG.info("home_values in %s: %d unreadable dates", folder, values.where("bad_date").count())
+    return values
 
 
 def unemployment_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,12 +206,12 @@ def split_point(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_series(spark: SparkSession, folder: str, zip_code: str | None = None) -> DataFrame:
     """Value and rent history of one ZIP (default: the smallest ZIP text of the value series)."""
-    panel = build_panel(spark, folder).where(F.col("date").isNotNull())
-    if zip_code is not None:
-        rows = panel.where(F.col("zip") == zip_code)
-    else:
-        first = read_source(spark, folder, "home_values").agg(F.min("zip").alias("zip"))
-        rows = panel.join(F.broadcast(first), "zip")
+    sources = load_sources(spark, folder, PANEL_SOURCES)
+    if zip_code is None:
+        zip_code = sources["home_values"].agg(F.min("zip")).first()[0]
+    # Only this ZIP's values and rents go into the joins.
+    own = {name: sources[name].where(F.col("zip") == zip_code) for name in ("home_values", "rents")}
+    rows = join_panel({**sources, **own}).where(F.col("date").isNotNull())
     return rows.select("zip", "date", "home_value", "rent")
 
 

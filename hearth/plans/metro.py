@@ -75,8 +75,8 @@ def rollup_metro_years(
 def unmatched_wage_metros(recent_panel: DataFrame, wages: DataFrame, rules=METRO_RULES) -> DataFrame:
     """Wage-sheet metros no panel row carries, before ('raw') and after ('recoded') the recode."""
     wage_metros = wages.select("metro").where(F.col("metro").isNotNull()).distinct()
-    raw = recent_panel.select("metro").where(F.col("metro").isNotNull())
-    recoded = recent_panel.select(recoded_metro(rules).alias("metro")).where(F.col("metro").isNotNull())
+    raw = recent_panel.select("metro").where(F.col("metro").isNotNull()).distinct()
+    recoded = recent_panel.select(recoded_metro(rules).alias("metro")).where(F.col("metro").isNotNull()).distinct()
     missing_raw = wage_metros.join(raw, "metro", "left_anti").withColumn("stage", F.lit("raw"))
     missing_recoded = wage_metros.join(recoded, "metro", "left_anti").withColumn("stage", F.lit("recoded"))
     return missing_raw.unionByName(missing_recoded)
@@ -105,7 +105,7 @@ def metro_year_dataset(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> DataFrame:
         return rollup_metro_years(clean_panel(spark, folder), read_source(spark, folder, "housing_wage"))
 
-    return TableStore.for_session(spark).stage("metro_year", folder_signature(folder), build)
+    return TableStore.for_folder(spark, folder).stage("metro_year", folder_signature(spark, folder), build)
 
 
 def candidate_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def candidate_table(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> DataFrame:
         return scale_candidates(metro_year_dataset(spark, folder))
 
-    return TableStore.for_session(spark).stage("candidates", folder_signature(folder), build)
+    return TableStore.for_folder(spark, folder).stage("candidates", folder_signature(spark, folder), build)
 
 
 def metro_comparison(

@@ -102,12 +102,16 @@ class ModelInputs:
     test: DataFrame
 
 
+def split_rows(clean: DataFrame, target: str = LABEL, seed: int = SEED) -> dict[str, DataFrame]:
+    """The unscaled train and test rows."""
+    rows = training_rows(clean, target).withColumn("split", split_side(seed))
+    return {side: rows.where(F.col("split") == side).drop("split") for side in ("train", "test")}
+
+
 def model_inputs(clean: DataFrame, target: str = LABEL, seed: int = SEED) -> ModelInputs:
     """Split the training table, fit the scaling on the train rows and apply it to both sides."""
     features = features_for(target)
-    rows = training_rows(clean, target).withColumn("split", split_side(seed))
-    train_raw = rows.where(F.col("split") == "train").drop("split")
-    test_raw = rows.where(F.col("split") == "test").drop("split")
+    train_raw, test_raw = split_rows(clean, target, seed).values()
     stats = fit_standard(train_raw, MODEL_COLUMNS)
     train = prepare(train_raw, stats, features).persist()
     test = prepare(test_raw, stats, features)
@@ -176,11 +180,11 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_forest(inputs: ModelInputs, trees: int = FOREST_TREES, max_depth: int = FOREST_MAX_DEPTH,
-               seed: int = SEED) -> RandomForestRegressionModel:
+               seed: int = SEED, max_bins: int = FOREST_MAX_BINS) -> RandomForestRegressionModel:
     """Bootstrapped regression trees on all features, variance splits."""
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=inputs.target, numTrees=trees, maxDepth=max_depth,
-        maxBins=FOREST_MAX_BINS, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
+        maxBins=max_bins, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
     )
     return forest.fit(assemble(inputs.train, inputs.features))
@@ -227,15 +231,15 @@ def forget_models() -> None:
 # Jobs over a folder of source tables.
 
 def training_inputs(spark: SparkSession, folder: str, target: str = LABEL) -> ModelInputs:
-    store = TableStore.for_session(spark)
-    return cached_fit((store.root, folder_signature(folder), "inputs", target),
+    store = TableStore.for_folder(spark, folder)
+    return cached_fit((store.root, folder_signature(spark, folder), "inputs", target),
                    lambda: model_inputs(clean_panel(spark, folder), target))
 
 
 def ml_dataset(spark: SparkSession, folder: str, target: str = LABEL) -> DataFrame:
     """The training table: clean panel rows before 2023 with a known target; saved as ``training``."""
-    store = TableStore.for_session(spark)
-    return store.stage(f"training_{target}", folder_signature(folder),
+    store = TableStore.for_folder(spark, folder)
+    return store.stage(f"training_{target}", folder_signature(spark, folder),
                        lambda: training_rows(clean_panel(spark, folder), target))
 
 
@@ -243,7 +247,7 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """The training table z-scored with statistics of all its rows; the statistics are saved beside it."""
     rows = ml_dataset(spark, folder)
     stats = fit_standard(rows, MODEL_COLUMNS)
-    TableStore.for_session(spark).write(stats_frame(spark, stats), "training_scaling")
+    TableStore.for_folder(spark, folder).write(stats_frame(spark, stats), "training_scaling")
     return apply_standard(rows, stats)
 
 
@@ -283,19 +287,20 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold penalty search for ridge and lasso; the chosen fits are refitted and saved."""
     inputs = training_inputs(spark, folder)
     rows, refits = cross_validate(inputs)
-    store = TableStore.for_session(spark)
+    store = TableStore.for_folder(spark, folder)
     for model, (alpha, b, w) in refits.items():
         store.write(coefficient_table(spark, inputs.features, alpha, b, w), f"{model}_model")
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 
-def forest_model(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
+def forest_model(spark: SparkSession, folder: str, target: str = LABEL, max_depth: int = FOREST_MAX_DEPTH,
+                 max_bins: int = FOREST_MAX_BINS) -> RandomForestRegressionModel:
     """The 100-tree forest of this folder's training rows, fitted once per process and saved."""
-    store = TableStore.for_session(spark)
-    key = (store.root, folder_signature(folder), "forest")
+    store = TableStore.for_folder(spark, folder)
+    key = (store.root, folder_signature(spark, folder), "forest", target, max_depth, max_bins)
 
     def fit():
-        model = fit_forest(training_inputs(spark, folder))
+        model = fit_forest(training_inputs(spark, folder, target), max_depth=max_depth, max_bins=max_bins)
         model.write().overwrite().save(store.path("forest_model"))
         return model
 
@@ -304,8 +309,8 @@ def forest_model(spark: SparkSession, folder: str) -> RandomForestRegressionMode
 
 def boosted_model(spark: SparkSession, folder: str) -> GBTRegressionModel:
     """The 200-tree boosted model of this folder's training rows, fitted once per process and saved."""
-    store = TableStore.for_session(spark)
-    key = (store.root, folder_signature(folder), "boosted")
+    store = TableStore.for_folder(spark, folder)
+    key = (store.root, folder_signature(spark, folder), "boosted")
 
     def fit():
         model = fit_boosted(training_inputs(spark, folder))
@@ -315,9 +320,13 @@ def boosted_model(spark: SparkSession, folder: str) -> GBTRegressionModel:
     return cached_fit(key, fit)
 
 
-def random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit (and save) the 100-tree forest; score it on the train and test rows."""
-    inputs, model = training_inputs(spark, folder), forest_model(spark, folder)
+def random_forest(spark: SparkSession, folder: str, max_depth: int = FOREST_MAX_DEPTH,
+                  max_bins: int = FOREST_MAX_BINS) -> DataFrame:
+    """Fit (and save) the 100-tree forest; score it on the train and test rows.
+
+    Spark grows trees to depth 30 at most; deeper ones need more driver memory.
+    """
+    inputs, model = training_inputs(spark, folder), forest_model(spark, folder, max_depth=max_depth, max_bins=max_bins)
     parts = {s: predict_tree(model, df, inputs.features) for s, df in (("train", inputs.train), ("test", inputs.test))}
     return split_metrics("random_forest", parts, inputs.target)
 

@@ -10,7 +10,7 @@ cleaning jobs start from that table rather than from the nine-join lineage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -95,9 +95,13 @@ def _interpolation_order(columns: list[str]) -> list:
     return [F.col("date").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
 
 
-def clean_default(panel: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def clean_default(panel: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                  save: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """The default cleaning recipe.
 
+    The interpolated rows are read twice, for their means and for the result;
+    ``save`` may write them and return them as read back.
+
     Drop rows with no metro or population; interpolate income by position
     within each ZIP (ordered by date), then fill what is left with the
     county-year mean of the interpolated income; fill each crime count with
@@ -112,7 +116,7 @@ def clean_default(panel: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
     county_filled = fill_from(kept, crime_county, CRIME_COLUMNS, ["county"], n)
     crime_date = group_statistics(county_filled, CRIME_COLUMNS, ["date"], "median")
 
-    interpolated = interpolate_by_position(kept, "agi", ["zip"], _interpolation_order(kept.columns))
+    interpolated = save(interpolate_by_position(kept, "agi", ["zip"], _interpolation_order(kept.columns)))
     agi_county_year = group_statistics(interpolated, ["agi"], ["county", "year"], "mean")
     out = fill_from(interpolated, agi_county_year, ["agi"], ["county", "year"], n)
     out = fill_from(out, crime_county, CRIME_COLUMNS, ["county"], n)
@@ -139,15 +143,20 @@ def clean_median(panel: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS)
     return out.where(F.col("population").isNotNull()).select(*PANEL_COLUMNS)
 
 
-def clean_recent(panel: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def clean_recent(panel: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                 save: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """The scenario study's recipe: keep years from 2021 first, then clean as the default recipe."""
-    return clean_default(panel.where(F.col("year") >= RECENT_FROM_YEAR), max_broadcast_rows)
+    return clean_default(panel.where(F.col("year") >= RECENT_FROM_YEAR), max_broadcast_rows, save)
 
 
 def _panel_stage(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     """A panel-shaped stage, written partitioned by year and read back in panel column order."""
-    store = TableStore.for_session(spark)
-    return store.stage(name, folder_signature(folder), build, partition_by=("year",)).select(*PANEL_COLUMNS)
+    store = TableStore.for_folder(spark, folder)
+    return store.stage(name, folder_signature(spark, folder), build, partition_by=("year",)).select(*PANEL_COLUMNS)
+
+
+def _interpolated(spark: SparkSession, folder: str, name: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: TableStore.for_folder(spark, folder).write(rows, name)
 
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +166,7 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel, clean it with the default recipe and save table ``clean_panel``."""
-    return _panel_stage(spark, folder, "clean_panel", lambda: clean_default(build_panel(spark, folder)))
+    return _panel_stage(spark, folder, "clean_panel", lambda: clean_default(build_panel(spark, folder), save=_interpolated(spark, folder, "interpolated")))
 
 
 def clean_panel_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,4 +176,4 @@ def clean_panel_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_panel_recent(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel, keep 2021 on, then clean with the default recipe over those rows alone."""
-    return _panel_stage(spark, folder, "clean_panel_recent", lambda: clean_recent(build_panel(spark, folder)))
+    return _panel_stage(spark, folder, "clean_panel_recent", lambda: clean_recent(build_panel(spark, folder), save=_interpolated(spark, folder, "interpolated_recent")))

@@ -7,6 +7,7 @@ loaded bundle predicts exactly as the fitted model did.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -31,7 +32,7 @@ from hearth.plans.scenarios import (
     scenario_table,
     single_choice,
 )
-from hearth.presets import LABEL, METRO_RULES, RECENT_FROM_YEAR
+from hearth.presets import DEFAULT_WEIGHTS, FOREST_MAX_BINS, FOREST_MAX_DEPTH, LABEL, METRO_RULES, RECENT_FROM_YEAR
 from hearth.sources.readers import read_source
 from hearth.sources.store import TableStore, folder_signature
 
@@ -83,42 +84,45 @@ def load_bundle(spark: SparkSession, path: str) -> PriceModel:
     return PriceModel(model, stats, target)
 
 
-def _fitted(spark: SparkSession, folder: str, target: str = LABEL) -> PriceModel:
-    """Fit the forest on this folder's training rows (once per process) and save the bundle."""
-    store = TableStore.for_session(spark)
-    key = (store.root, folder_signature(folder), "price", target)
+def bundle_path(spark: SparkSession, folder: str) -> str:
+    """Where this folder's price model is saved unless the caller names another path."""
+    return TableStore.for_folder(spark, folder).path(BUNDLE)
 
-    def fit() -> PriceModel:
-        inputs = models.training_inputs(spark, folder, target)
-        forest = models.forest_model(spark, folder) if target == LABEL else models.fit_forest(inputs)
-        price = PriceModel(forest, inputs.stats, target)
-        save_bundle(spark, store.path(BUNDLE), price)
-        return price
 
-    return models.cached_fit(key, fit)
+def fit_price_model(spark: SparkSession, folder: str, target: str = LABEL, model_path: str | None = None,
+                    max_depth: int = FOREST_MAX_DEPTH, max_bins: int = FOREST_MAX_BINS) -> PriceModel:
+    """Fit the forest on this folder's training rows (once per process) and save it with its scaling."""
+    inputs = models.training_inputs(spark, folder, target)
+    price = PriceModel(models.forest_model(spark, folder, target, max_depth, max_bins), inputs.stats, target)
+    save_bundle(spark, model_path or bundle_path(spark, folder), price)
+    return price
 
 
 def _saved(spark: SparkSession, folder: str) -> PriceModel:
-    """The saved bundle, training it first when this process has not saved one for this folder."""
-    _fitted(spark, folder)
-    return load_bundle(spark, TableStore.for_session(spark).path(BUNDLE))
+    """The saved price model of this folder; one is trained first only where none was saved yet."""
+    path = bundle_path(spark, folder)
+    if not TableStore.for_folder(spark, folder).exists(f"{BUNDLE}/target"):
+        fit_price_model(spark, folder)
+    return load_bundle(spark, path)
 
 
-def train_price_model(spark: SparkSession, folder: str, train: bool = True) -> DataFrame:
+def train_price_model(spark: SparkSession, folder: str, train: bool = True, target: str = LABEL, model_path: str | None = None,
+                      max_depth: int = FOREST_MAX_DEPTH, max_bins: int = FOREST_MAX_BINS) -> DataFrame:
     """The packaged training job: clean panel, training table, split, scaling, forest, metrics, bundle.
 
-    With ``train`` False the saved bundle is loaded and scored instead of fitting a new forest.
+    With ``train`` False the saved bundle (at ``model_path``, else this folder's own) is loaded and scored: nothing is
+    fitted or written over, and rows are scaled as they were when it was trained.
     """
-    models.ml_dataset(spark, folder)
-    inputs = models.training_inputs(spark, folder)
     if train:
-        price = _fitted(spark, folder)
+        models.ml_dataset(spark, folder, target)
+        price = fit_price_model(spark, folder, target, model_path, max_depth, max_bins)
     else:
-        price = load_bundle(spark, TableStore.for_session(spark).path(BUNDLE))
-    parts = {s: models.predict_tree(price.model, df, inputs.features) for s, df in
-             (("train", inputs.train), ("test", inputs.test))}
+        price = load_bundle(spark, model_path or bundle_path(spark, folder))
+    rows = models.split_rows(clean_panel(spark, folder), price.target)
+    parts = {side: models.predict_tree(price.model, models.prepare(df, price.stats, price.features), price.features)
+             for side, df in rows.items()}
     std = price.stats[price.target][1]
-    metrics = models.split_metrics("random_forest", parts, inputs.target)
+    metrics = models.split_metrics("random_forest", parts, price.target)
     return metrics.withColumn("mae_dollars", F.col("mae") * F.lit(std)).withColumn(
         "rmse_dollars", F.col("rmse") * F.lit(std)
     )
@@ -130,13 +134,10 @@ def _held_out_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the fitted model and of the bundle loaded back from storage, side by side."""
-    fitted = _fitted(spark, folder)
-    loaded = load_bundle(spark, TableStore.for_session(spark).path(BUNDLE))
-    rows = _held_out_raw(spark, folder).withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.persist()
-    before = fitted.predict(rows, "predicted_before").select("_row", "zip", "date", "predicted_before")
-    after = loaded.predict(rows, "predicted_after").select("_row", "predicted_after")
-    return before.join(after, "_row").select("zip", "date", "predicted_before", "predicted_after")
+    fitted = fit_price_model(spark, folder)
+    loaded = load_bundle(spark, bundle_path(spark, folder))
+    both = loaded.predict(fitted.predict(_held_out_raw(spark, folder), "predicted_before"), "predicted_after")
+    return both.select("zip", "date", "predicted_before", "predicted_after")
 
 
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,8 +179,8 @@ def metro_predictions(clean: DataFrame, price: PriceModel, rules=METRO_RULES) ->
 
 def predicted_metro_values(spark: SparkSession, folder: str) -> DataFrame:
     """The buy objective's input: mean predicted home value per recoded metro and year."""
-    store = TableStore.for_session(spark)
-    return store.stage("metro_predictions", folder_signature(folder),
+    store = TableStore.for_folder(spark, folder)
+    return store.stage("metro_predictions", folder_signature(spark, folder),
                        lambda: metro_predictions(clean_panel(spark, folder), _saved(spark, folder)))
 
 
@@ -212,17 +213,22 @@ def scenario_recommendations_buy(spark: SparkSession, folder: str) -> DataFrame:
     """Every household's best affordable metro by the buy objective; saved as ``recommendations_buy``."""
     scenarios = scenario_table(read_source(spark, folder, "households"))
     result = recommend(scenarios, _buy_candidates(spark, folder), BUY, method="exact_buy")
-    return TableStore.for_session(spark).write(result, "recommendations_buy").select(*RECOMMENDATION_COLUMNS)
+    return TableStore.for_folder(spark, folder).write(result, "recommendations_buy").select(*RECOMMENDATION_COLUMNS)
 
 
 def recommend_end_to_end(
-    spark: SparkSession, folder: str, income: float = DEFAULT_BUY_INCOME, train: bool = True
+    spark: SparkSession, folder: str, income: float = DEFAULT_BUY_INCOME, train: bool = True, target: str = LABEL,
+    weights: Sequence[float] = DEFAULT_WEIGHTS, model_path: str | None = None,
 ) -> DataFrame:
     """The command-line job: ETL, train or load the model, roll up metros, predict metro values,
     then choose a metro for the default buyer exactly and by sampling."""
-    train_price_model(spark, folder, train=train)
-    candidates = _buy_candidates(spark, folder)
-    buyer = default_scenario(spark, income)
+    if train:
+        price = fit_price_model(spark, folder, target, model_path)
+    else:
+        price = load_bundle(spark, model_path or bundle_path(spark, folder))
+    candidates = buy_candidates(metro_year_dataset(spark, folder), metro_predictions(clean_panel(spark, folder), price))
+    candidates = TableStore.for_folder(spark, folder).write(candidates, "buyer_candidates")
+    buyer = default_scenario(spark, income, weights=weights)
     exact = recommend(buyer, candidates, BUY, method="exact")
     sampled = sampled_recommend(buyer, candidates, BUY)
     return exact.unionByName(sampled).select("method", "year", "metro", "objective", "status")
@@ -230,7 +236,10 @@ def recommend_end_to_end(
 
 def model_comparison_study(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling study: median-cleaned panel, five model families with penalty search,
-    scored on the test rows and the held-out years."""
+    scored on the test rows and the held-out years.
+
+    Rows with ``split`` "importance" rank the features of the two tree models instead of scoring them.
+    """
     clean = clean_panel_median(spark, folder)
     inputs = models.model_inputs(clean, LABEL)
     held = models.prepare(models.held_out_rows(clean), inputs.stats, inputs.features)
@@ -245,13 +254,17 @@ def model_comparison_study(spark: SparkSession, folder: str) -> DataFrame:
         scored = models.split_metrics(name, {s: df.withColumn("prediction", line) for s, df in parts.items()},
                                       inputs.target).withColumn("alpha", F.lit(float(alpha)))
         out = scored if out is None else out.unionByName(scored)
+    ranks = []
     for name, fit in (("random_forest", models.fit_forest), ("gradient_boosting", models.fit_boosted)):
         model = fit(inputs)
+        ranks += models.importance_rows(name, inputs.features, model.featureImportances)
         preds = {s: models.predict_tree(model, df, inputs.features) for s, df in parts.items()}
         out = out.unionByName(models.split_metrics(name, preds, inputs.target).withColumn("alpha", F.lit(None).cast("double")))
-    # The study's metrics are small; keep them and release the cached training rows.
-    result = TableStore.for_session(spark).write(
-        out.select("model", "alpha", "split", "rows", "mae", "rmse", "r2"), "model_comparison"
+    importance = spark.createDataFrame(ranks, models.IMPORTANCE_SCHEMA).withColumn("split", F.lit("importance"))
+    out = out.unionByName(importance, allowMissingColumns=True)
+    # The study's results are small; keep them and release the cached training rows.
+    result = TableStore.for_folder(spark, folder).write(
+        out.select("model", "alpha", "split", "rows", "mae", "rmse", "r2", "feature", "importance", "rank"), "model_comparison"
     )
     inputs.train.unpersist()
     return result

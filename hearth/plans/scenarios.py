@@ -10,6 +10,8 @@ linearly with the number of households.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -24,6 +26,7 @@ from hearth.operators.choose import (
     candidate_lists,
     count_candidates,
     fits_in_arrays,
+    sampled_by_join,
     with_candidates,
 )
 from hearth.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, spread
@@ -104,11 +107,10 @@ def sampled_recommend(scenarios: DataFrame, candidates: DataFrame, obj: Objectiv
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One row per household: the best affordable metro among its random draws.
 
-    The draws index each year's candidate array, so the candidate table must
-    pass the broadcast size check.
+    Beyond ``max_rows`` candidates the same draws are made over a join.
     """
     if not fits_in_arrays(candidates, max_rows):
-        raise ValueError(f"sampled search needs at most {max_rows} candidates; use exact selection")
+        return report_choices(sampled_by_join(scenarios, candidates, obj), "sampled")
     rows = with_candidates(scenarios, candidate_lists(candidates))
     return report_choices(best_sampled(rows, obj), "sampled")
 
@@ -126,13 +128,14 @@ def compare_methods(scenarios: DataFrame, candidates: DataFrame, obj: Objective
                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Exact and sampled choices side by side, with an agreement flag and the objective gap.
 
-    Both choices are made in the same household row, so the comparison needs
-    no join and no shuffle.
+    Up to ``max_rows`` candidates both choices are made in the same household
+    row, so the comparison needs no join and no shuffle.
     """
-    if not fits_in_arrays(candidates, max_rows):
-        raise ValueError(f"sampled search needs at most {max_rows} candidates; use exact selection")
-    rows = with_candidates(scenarios, candidate_lists(candidates))
-    both = best_sampled(best_exact(rows, obj, out="_exact"), obj, out="_sampled")
+    if fits_in_arrays(candidates, max_rows):
+        rows = with_candidates(scenarios, candidate_lists(candidates))
+        both = best_sampled(best_exact(rows, obj, out="_exact"), obj, out="_sampled")
+    else:
+        both = sampled_by_join(best_by_join(scenarios, candidates, obj, out="_exact"), candidates, obj, out="_sampled")
     e, s = F.col("_exact"), F.col("_sampled")
     return both.select(
         "household_id", e["metro"].alias("exact_metro"), s["metro"].alias("sampled_metro"),
@@ -150,9 +153,9 @@ DEFAULT_SCENARIO_SCHEMA = StructType([
 
 
 def default_scenario(spark: SparkSession, income: float = DEFAULT_INCOME, ratio: float = DEFAULT_RATIO,
-                     year: int = DEFAULT_YEAR) -> DataFrame:
+                     year: int = DEFAULT_YEAR, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
     """The default renter or buyer as a one-row scenario table."""
-    row = [(0, "default", float(income), float(ratio), int(year), list(DEFAULT_WEIGHTS), list(DEFAULT_AIR_WEIGHTS),
+    row = [(0, "default", float(income), float(ratio), int(year), [float(w) for w in weights], list(DEFAULT_AIR_WEIGHTS),
             list(DEFAULT_CRIME_WEIGHTS))]
     return scenario_table(spark.createDataFrame(row, DEFAULT_SCENARIO_SCHEMA))
 
@@ -166,7 +169,7 @@ def single_choice(choice: DataFrame) -> DataFrame:
 
 def scenario_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Check every household; save valid ones as ``scenarios`` and the rest, with a reason, as ``quarantine``."""
-    store = TableStore.for_session(spark)
+    store = TableStore.for_folder(spark, folder)
     checked = check_households(read_source(spark, folder, "households"))
     store.write(checked.where(F.col("reason").isNull()).drop("reason"), "scenarios")
     store.write(checked.where(F.col("reason").isNotNull()), "quarantine")
@@ -209,17 +212,20 @@ def penalized_objective(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_recommendations(spark: SparkSession, folder: str, run: str = "latest") -> DataFrame:
-    """The best affordable metro for every household by the rent objective.
+    """The best affordable metro for every household by the rent objective."""
+    return saved_recommendations(spark, folder, run).where(F.col("run") == run).select(*RECOMMENDATION_COLUMNS)
+
+
+def saved_recommendations(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Recommend to every household, save that as ``run`` of table ``recommendations``, and return all runs.
 
-    Invalid households are quarantined; the recommendations are saved as the
-    ``run`` partition of table ``recommendations``, replacing only that run.
+    Invalid households are quarantined; only this run is replaced.
     """
-    store = TableStore.for_session(spark)
+    store = TableStore.for_folder(spark, folder)
     checked = check_households(spread(read_source(spark, folder, "households")))
     store.write(checked.where(F.col("reason").isNotNull()), "quarantine")
     result = recommend(expand_weights(checked.where(F.col("reason").isNull())), candidate_table(spark, folder))
-    saved = store.replace_partitions(result.withColumn("run", F.lit(run)), "recommendations", ("run",))
-    return saved.where(F.col("run") == run).select(*RECOMMENDATION_COLUMNS)
+    return store.replace_run(result, "recommendations", run)
 
 
 def affordable_metro_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,19 +8,20 @@ session names in ``spark.checkpoint.dir``, so every executor of a cluster sees i
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 _SUBFOLDER = "hearth"
 
 # Table path -> (signature of the inputs it was written from, its schema), for
 # stages written by this process.
 _WRITTEN: dict[str, tuple[tuple, object]] = {}
-_REUSE = {"on": True}
 
 
 def forget_stages() -> None:
@@ -28,24 +29,25 @@ def forget_stages() -> None:
     _WRITTEN.clear()
 
 
-def reuse_stages(on: bool) -> None:
-    """Turn reuse of already written stages on or off (off: every job recomputes from its sources)."""
-    _REUSE["on"] = on
-    if not on:
-        _WRITTEN.clear()
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's view of ``path``: its path object and file system, for local folders and remote stores alike."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def folder_signature(folder: str) -> tuple:
-    """Identify a folder of input tables: its path plus, when local, each file's size and change time."""
-    path = folder[len("file:"):] if folder.startswith("file:") else folder
-    stamps: list[tuple] = []
-    if os.path.isdir(path):
-        for root, _, files in os.walk(path):
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                stamps.append((os.path.relpath(os.path.join(root, f), path), st.st_size, st.st_mtime_ns))
-        path = os.path.abspath(path)
-    return (path, tuple(stamps))
+def is_file(spark: SparkSession, path: str) -> bool:
+    hadoop_path, files = _file_system(spark, path)
+    return files.getFileStatus(hadoop_path).isFile()
+
+
+def folder_signature(spark: SparkSession, folder: str) -> tuple:
+    """Identify a folder of input tables: its path, and each table's name, change time, size and number of files."""
+    path, files = _file_system(spark, folder)
+    tables = []
+    for status in files.listStatus(path):
+        held = files.getContentSummary(status.getPath())
+        tables.append((status.getPath().getName(), status.getModificationTime(), held.getLength(), held.getFileCount()))
+    return (path.toString(), tuple(sorted(tables)))
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -74,8 +76,10 @@ class TableStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_session(cls, spark: SparkSession) -> "TableStore":
-        return cls(spark, f"{shared_root(spark)}/{_SUBFOLDER}")
+    def for_folder(cls, spark: SparkSession, folder: str) -> "TableStore":
+        """The tables made from the inputs in ``folder``; those of other folders lie elsewhere."""
+        place = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{shared_root(spark)}/{_SUBFOLDER}/{place}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -84,7 +88,8 @@ class TableStore:
         """Replace table ``name`` with ``df`` and return the table as read back."""
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Rows of a partition meet in a few tasks first, else every task writes a file for every partition.
+            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
         writer.parquet(self.path(name))
         _WRITTEN.pop(self.path(name), None)
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
@@ -99,7 +104,7 @@ class TableStore:
         """
         path = self.path(name)
         seen = _WRITTEN.get(path)
-        if _REUSE["on"] and seen is not None and seen[0] == signature:
+        if seen is not None and seen[0] == signature:
             schema = seen[1]
             return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
         df = build()
@@ -107,15 +112,11 @@ class TableStore:
         _WRITTEN[path] = (signature, df.schema)
         return out
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: tuple[str, ...]) -> DataFrame:
-        """Replace only the partitions ``df`` holds, leaving other runs in place."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
-        return self.read(name)
+    def replace_run(self, df: DataFrame, name: str, run: str) -> DataFrame:
+        """Replace what table ``name`` holds of ``run`` with ``df``, also when that is empty; other runs stay."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/run={quote(run, safe='')}")
+        schema = StructType([*df.schema.fields, StructField("run", StringType())])
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
