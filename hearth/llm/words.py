@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, which bounds the temporary arrays (a longer text is a slice of its own).
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[9, 10, 11, 12, 13, 32]] = True
