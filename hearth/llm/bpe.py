@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import functools
 import hashlib
 import os
 from collections.abc import Iterator
@@ -26,8 +27,8 @@ from hearth.llm.words import slices
 #: How texts are split before merging; the pattern belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: States and encoded pieces that a task remembers before it starts afresh.
-MAX_STATES = 200_000
+#: States and encoded pieces that a Python worker remembers before it starts afresh.
+MAX_STATES = 240_000
 MAX_PIECES = 100_000
 DECODE_TOKENS = 10_000
 
@@ -146,6 +147,12 @@ class _Pieces(dict):
         return ids
 
 
+@functools.lru_cache(maxsize=1)
+def _pieces(rank_lines: bytes) -> _Pieces:
+    """Kept by the Python worker, so that its next tasks find the states made so far."""
+    return _Pieces(Transducer(read_ranks(rank_lines)))
+
+
 class Decoder:
     """Decodes a stream of ids; a character whose bytes are split over tokens waits for its last byte."""
 
@@ -162,7 +169,7 @@ class Decoder:
 def _encode_batches(rank_lines: bytes, pattern: str):
     """Replace the column text by ids; a null text is encoded as an empty one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, pieces = regex.compile(pattern).findall, _Pieces(Transducer(read_ranks(rank_lines)))  # given back when the task ends
+        split, pieces = regex.compile(pattern).findall, _pieces(rank_lines)
         for batch in batches:
             for part in slices(batch):
                 ids = [b"".join(map(pieces.__getitem__, split(text or ""))) for text in part.column("text").to_pylist()]
