@@ -11,7 +11,7 @@ beyond the broadcast bound goes through ``best_by_join`` instead.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from hearth.functions.scores import (
     rent_burden,
 )
 from hearth.operators.joins import BROADCAST_MAX_ROWS
-from hearth.presets import BUY_MONTHS, BUY_YEARS, OBJECTIVE_DIGITS, SAMPLED_DRAWS, SEED
+from hearth.presets import BUY_MONTHS, BUY_YEARS, OBJECTIVE_DIGITS, SAMPLED_DRAWS, SEED, WEEKLY_HOURS
 
 Metric = Callable[[str], Column]
 
@@ -67,6 +67,9 @@ BUY = Objective(
     cap=lambda: F.col("ratio") * F.col("income") * F.lit(BUY_MONTHS) * F.lit(BUY_YEARS),
 )
 
+# The same for households whose income is hourly: full-time work makes it monthly.
+BUY_HOURLY = replace(BUY, cap=lambda: F.col("ratio") * (F.col("income") * WEEKLY_HOURS * 52 / 12) * BUY_MONTHS * BUY_YEARS)
+
 
 def fits_in_arrays(candidates: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether the candidate table is small enough to ship whole to every task."""

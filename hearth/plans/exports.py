@@ -4,34 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearth.plans.panel import build_panel, clean_panel
 from hearth.plans.scenarios import RECOMMENDATION_COLUMNS, saved_recommendations
-from hearth.sources.readers import conform, read_source
+from hearth.sources.csv_files import write_csv
+from hearth.sources.readers import read_csv, read_source
 from hearth.sources.store import TableStore
 
 
-# Null and empty text differ, nothing is trimmed, and a quote within text is doubled.
-CSV_FORMAT = {
-    "header": True, "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-}
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as headed CSV files (dates as YYYY-MM-DD, nulls as ``\\N``).
-
-    White space, empty text, quotes and line breaks come back as they were.
-    """
-    df.write.mode("overwrite").options(dateFormat="yyyy-MM-dd", **CSV_FORMAT).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed CSV files read as text, then every declared column taken by its header name and cast."""
-    raw = spark.read.options(mode="FAILFAST", multiLine=True, **CSV_FORMAT).csv(path)
-    return conform(raw, schema)
-
-
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export the joined panel as headed CSV under ``panel_csv`` and read it back by column name."""
     panel = build_panel(spark, folder)

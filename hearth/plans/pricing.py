@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 
 from hearth.functions.dates import epoch_seconds, month_label, month_start
 from hearth.operators import linear
-from hearth.operators.choose import BUY
+from hearth.operators.choose import BUY, BUY_HOURLY
 from hearth.operators.conform import recoded_metro
+from hearth.operators.joins import left_lookup
 from hearth.operators.scale import stats_frame, stats_from_frame, unscale
 from hearth.plans import models
 from hearth.plans.metro import SCALED_COLUMNS, metro_year_dataset
@@ -32,7 +35,16 @@ from hearth.plans.scenarios import (
     scenario_table,
     single_choice,
 )
-from hearth.presets import DEFAULT_WEIGHTS, FOREST_MAX_BINS, FOREST_MAX_DEPTH, LABEL, METRO_RULES, RECENT_FROM_YEAR
+from hearth.presets import (
+    BUY_MONTHS,
+    BUY_YEARS,
+    DEFAULT_WEIGHTS,
+    FOREST_MAX_BINS,
+    FOREST_MAX_DEPTH,
+    LABEL,
+    METRO_RULES,
+    RECENT_FROM_YEAR,
+)
 from hearth.sources.readers import read_source
 from hearth.sources.store import TableStore, folder_signature
 
@@ -193,8 +205,40 @@ def buy_candidates(metro_years: DataFrame, predictions: DataFrame) -> DataFrame:
     return joined.select(*BUY_CANDIDATE_COLUMNS)
 
 
+def check_buy_candidates(candidates: DataFrame) -> DataFrame:
+    """Add ``scorable``, whether the buy objective can score the row; repeated keys and impossible values fail the job."""
+    per_key = candidates.groupBy("metro", "year").agg(F.count(F.lit(1)).alias("rows"), F.min("predicted_value").alias("least"))
+    bad = per_key.where((F.col("rows") > 1) | (F.col("least") <= 0)).first()
+    if bad:
+        raise ValueError(f"{bad['rows']} rows for {bad['metro']} in {bad['year']}, lowest predicted value {bad['least']}")
+    known = reduce(and_, [F.col(c).isNotNull() for c in candidates.columns])
+    return candidates.withColumn("scorable", known & (F.col("housing_wage") != 0))
+
+
+def metro_year_buy_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The table the buy objective reads: unscaled metro-year metrics with predicted values; saved as ``buy_candidates``."""
+    joined = buy_candidates(metro_year_dataset(spark, folder), predicted_metro_values(spark, folder))
+    columns = [c for c in BUY_CANDIDATE_COLUMNS if c != "predicted_value"] + ["predicted_value"]
+    return TableStore.for_folder(spark, folder).write(check_buy_candidates(joined.select(*columns)), "buy_candidates")
+
+
 def _buy_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return buy_candidates(metro_year_dataset(spark, folder), predicted_metro_values(spark, folder))
+    return metro_year_buy_candidates(spark, folder).drop("scorable")
+
+
+def least_incomes(households: DataFrame, predictions: DataFrame) -> DataFrame:
+    """For each household, the cheapest metro of its decision year and the monthly income from which it can buy there."""
+    cheapest = predictions.where(F.col("predicted_value").isNotNull()).groupBy(F.col("year").alias("decision_year")).agg(
+        F.min(F.struct("predicted_value", "metro")).alias("best"))
+    value, ratio = F.col("best.predicted_value"), F.col("ratio")
+    return left_lookup(households, cheapest, ["decision_year"]).select(
+        "household_id", F.col("decision_year").alias("year"), "best.metro", "best.predicted_value",
+        F.when(ratio > 0, value / (ratio * BUY_MONTHS * BUY_YEARS)).alias("monthly_income"))
+
+
+def buy_affordability_by_income(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest monthly income at which each household could buy anywhere."""
+    return least_incomes(read_source(spark, folder, "households"), predicted_metro_values(spark, folder))
 
 
 def buy_objective(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,9 +254,9 @@ def best_metro_buy(spark: SparkSession, folder: str, income: float = DEFAULT_BUY
 
 
 def scenario_recommendations_buy(spark: SparkSession, folder: str) -> DataFrame:
-    """Every household's best affordable metro by the buy objective; saved as ``recommendations_buy``."""
+    """Every household's best affordable metro by the buy objective, from its hourly income; saved as ``recommendations_buy``."""
     scenarios = scenario_table(read_source(spark, folder, "households"))
-    result = recommend(scenarios, _buy_candidates(spark, folder), BUY, method="exact_buy")
+    result = recommend(scenarios, _buy_candidates(spark, folder), BUY_HOURLY, method="exact_buy")
     return TableStore.for_folder(spark, folder).write(result, "recommendations_buy").select(*RECOMMENDATION_COLUMNS)
 
 

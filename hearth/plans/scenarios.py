@@ -11,6 +11,7 @@ linearly with the number of households.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,8 @@ WEIGHT_VECTORS = (
     ("air_weights", 6, AIR_WEIGHT_NAMES),
     ("crime_weights", 3, CRIME_WEIGHT_NAMES),
 )
+# Incomes are multiplied by these to see how recommendations shift.
+INCOME_FACTORS = (0.8, 1.0, 1.2)
 RECOMMENDATION_COLUMNS = ("household_id", "label", "income", "year", "method", "metro", "objective", "status")
 
 
@@ -228,6 +231,22 @@ def saved_recommendations(spark: SparkSession, folder: str, run: str) -> DataFra
     return store.replace_run(result, "recommendations", run)
 
 
+def shifted_choices(scenarios: DataFrame, candidates: DataFrame, factors: Sequence[float] = INCOME_FACTORS) -> DataFrame:
+    """Recommend with every income multiplied by each factor, and count the households of each year that get a metro.
+
+    Households without an affordable metro are counted under a null metro.
+    """
+    shifted = [
+        recommend(scenarios.withColumn("income", F.col("income") * F.lit(float(factor))), candidates).withColumn("factor", F.lit(float(factor)))
+        for factor in factors]
+    return reduce(DataFrame.unionByName, shifted).groupBy("factor", "year", "metro").agg(F.count(F.lit(1)).alias("households"))
+
+
+def income_shift_recommendations(spark: SparkSession, folder: str, factors: Sequence[float] = INCOME_FACTORS) -> DataFrame:
+    """How recommendations move between metros when all incomes fall or rise."""
+    return shifted_choices(*scenarios_and_candidates(spark, folder), factors)
+
+
 def affordable_metro_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For every household: candidates of its year with a wage, and how many of those it can afford."""
     scenarios, candidates = scenarios_and_candidates(spark, folder)

@@ -63,6 +63,8 @@ DEFAULT_CRIME_WEIGHTS = (1.0, 0.5, 0.7)
 # Buying: the budget is ratio * income * 12 * 40.
 BUY_MONTHS = 12
 BUY_YEARS = 40
+# Hours of full-time work in a week.
+WEEKLY_HOURS = 40
 
 # Penalty added to an unaffordable candidate's objective.
 UNAFFORDABLE_PENALTY = 1_000_000.0

@@ -21,6 +21,11 @@ PANEL_SOURCES = (
 )
 SOURCE_NAMES = PANEL_SOURCES + ("housing_wage", "households")
 
+# Null and empty text differ, nothing is trimmed, and a quote within text is doubled.
+CSV_FORMAT = {
+    "header": True, "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select every declared column by name and cast it to its declared type."""
@@ -31,6 +36,11 @@ def _path(folder: str, name: str, fmt: str) -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Headed CSV files read as text, then every declared column taken by its header name and cast."""
+    return conform(spark.read.options(mode="FAILFAST", multiLine=True, **CSV_FORMAT).csv(path), schema)
+
+
 def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table ``{folder}/{name}.{fmt}`` with its declared schema."""
     path = _path(folder, name, fmt)
@@ -38,8 +48,7 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
         return read_wide_wages(spark, path, fmt)
     schema = SCHEMAS[name]
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
-        return conform(raw, schema)
+        return read_csv(spark, path, schema)
     return conform(spark.read.schema(schema).format(fmt).load(path), schema)
 
 
@@ -49,7 +58,7 @@ def read_wide_wages(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     The year columns are whatever the sheet holds; they are found from the
     file's own header, never fixed in code.
     """
-    reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+    reader = spark.read.options(multiLine=True, **CSV_FORMAT) if fmt == "csv" else spark.read
     raw = reader.format(fmt).load(path)
     cols = [F.col(HOUSING_WAGE_KEY).cast(StringType()).alias(HOUSING_WAGE_KEY)]
     cols += [F.col(c).cast(DoubleType()).alias(c) for c in raw.columns if c != HOUSING_WAGE_KEY]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hearth.operators import linear
 from hearth.operators.choose import RENT, best_sampled, candidate_lists, sampled_by_join, with_candidates
-from hearth.plans import exports, models, panel, pricing, scenarios
+from hearth.plans import models, panel, pricing, scenarios
+from hearth.sources import csv_files, readers
 from hearth.sources.store import TableStore, folder_signature
 from hearth.streaming.metro_month import streaming_metro_month_values
 
@@ -67,8 +68,8 @@ def test_csv_keeps_white_space_empty_text_and_line_breaks(spark):
     rows = [(1, " a "), (2, ""), (3, None), (4, "two\nlines"), (5, 'a "quoted", text'), (6, "back\\slash")]
     df = spark.createDataFrame(rows, "id int, text string")
     path = tempfile.mkdtemp(prefix="run-") + "/csv"
-    exports.write_csv(df, path)
-    assert sorted(map(tuple, exports.read_csv(spark, path, df.schema).collect())) == rows
+    csv_files.write_csv(df, path)
+    assert sorted(map(tuple, readers.read_csv(spark, path, df.schema).collect())) == rows
 
 
 def test_an_empty_run_replaces_an_earlier_one(spark, small):
