@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.expressions import let
-from hearth.llm.tables import read_table
+from hearth.llm.set_join import likeness, similar_classes
+from hearth.llm.tables import read_table, written
 
 #: Common words of English, German, French and Spanish that a chain may follow.
 ANCHORS = (
@@ -20,6 +21,8 @@ ANCHORS = (
     "con del el es las los para por se su una y"
 ).split()
 CHAIN = 2
+#: Overlap of signature sets from which two documents are near duplicates.
+SIMILARITY = 0.8
 #: Documents that one range of ids holds, about.
 RANGE_DOCUMENTS = 2_000
 
@@ -43,11 +46,16 @@ def signatures(text: Column) -> Column:
     return let(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), ""), chains)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Jaccard overlap of two signature sets; two empty sets are alike."""
-    both = F.size(F.array_intersect(a, b))
-    total = F.size(a) + F.size(b) - both
-    return F.when(total == 0, 1.0).otherwise(both / total)
+def near_duplicates(spark: SparkSession, prints: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """doc_id and component_id, the smallest doc_id reachable over documents whose signature sets are similar.
+
+    ``prints`` holds doc_id and ``marks``, a signature set; rows without doc_id are left out.  Documents of one set
+    count as one while sets are compared; those without words have the empty set and form a class.
+    """
+    prints = prints.where("doc_id IS NOT NULL").select("doc_id", "marks")
+    sets = written(spark, prints.groupBy(F.col("marks").alias("items")).agg(F.min("doc_id").alias("set_id")), "signature-sets")
+    classes = similar_classes(spark, sets, threshold).join(sets, "set_id").select(F.col("items").alias("marks"), F.col("class_id").alias("component_id"))
+    return prints.join(classes, "marks").select("doc_id", "component_id")
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -79,8 +87,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, the same text with its second half taken from the next document, and compare.
 
-    Returns doc_id, n_chars, edited_sha256, both fingerprints, and the likeness of the text to the edited one and to
-    the next document.  A null text counts as empty.
+    Returns doc_id, n_chars, edited_sha256, both fingerprints, the likeness of the text to the edited one and to the
+    next document, and the text's signature set as ``marks``.  A null text counts as empty.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("marks", signatures(F.col("text")))
     n = F.char_length("text")
@@ -90,9 +98,10 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     pairs = pairs.select("doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "marks", "next_marks", signatures(F.col("edited")).alias("edited_marks"))
     return pairs.select(
         "doc_id", "n_chars", "edited_sha256", F.array_join("marks", " ").alias("fingerprint"), F.array_join("edited_marks", " ").alias("edited_fingerprint"),
-        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"), likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))
+        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"), likeness(F.col("marks"), F.col("next_marks")).alias("near_next"), "marks")
 
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and how they hold up when half of the text changes."""
-    return fingerprint_edits(read_table(spark, folder, "documents"))
+    """Fingerprints of all documents, how they hold up when half of the text changes, and the classes of near duplicates."""
+    prints = written(spark, fingerprint_edits(read_table(spark, folder, "documents")), "document-fingerprints")
+    return prints.drop("marks").join(near_duplicates(spark, prints), "doc_id")
