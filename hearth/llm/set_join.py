@@ -28,7 +28,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def file_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """set_id, size and file: similar sets share at least one file.
+    """set_id, size, file, the item's place in the set, and the first length visited: similar sets share at least one file.
 
     A set of n items shares at least ``threshold * n`` of them with a similar one, so it can miss all but one of its
     ``n - threshold * n + 1`` rarest.  Lengths are cut into partitions whose bounds grow by ``1 / threshold``; a set
@@ -40,8 +40,24 @@ def file_sets(sets: DataFrame, threshold: float) -> DataFrame:
     kept = F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1
     length = F.log(F.col("size").cast("double")) / -F.log(F.lit(threshold))
     partitions = F.sequence(F.floor(length - _SLACK), F.floor(length + 1 + _SLACK))
-    rare = sorted_items.select("set_id", "size", partitions.alias("lengths"), F.explode(F.slice("items", F.lit(1), kept.cast("int"))["item"]).alias("item"))
-    return rare.select("set_id", "size", "item", F.explode("lengths").alias("length")).select("set_id", "size", F.struct("item", "length").alias("file"))
+    rare = sorted_items.select("set_id", "size", partitions.alias("lengths"), F.posexplode(F.slice("items", F.lit(1), kept.cast("int"))["item"]).alias("place", "item"))
+    visits = rare.select("set_id", "size", "place", "item", F.get("lengths", F.lit(0)).alias("home"), F.explode("lengths").alias("length"))
+    return visits.select("set_id", "size", "place", "home", F.struct("item", "length").alias("file"))
+
+
+def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different classes that may be similar, from the files that both are in.
+
+    Of the files of one item, the pair meets in the first only.  The first item that two sets share has all other
+    shared ones behind it, so a pair is pruned if too few items are left from there on.
+    """
+    a, b = (members.select("file", *(F.col(c).alias(f"{x}_{c}") for c in ("set_id", "root", "size", "place", "home")), (F.col("root") == F.col("top.root")).alias(f"{x}_top")) for x in "ab")
+    shared = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    enough = shared >= (F.col("a_size") + F.col("b_size")) * (threshold / (1 + threshold)) - _SLACK
+    first = F.col("file.length") == F.greatest("a_home", "b_home")
+    once = F.col("b_top") | (F.col("a_set_id") < F.col("b_set_id"))
+    return a.where("NOT a_top").join(b, "file").where((F.col("a_root") != F.col("b_root")) & first & enough & once).select(
+        F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
 
 
 def _links(sets: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
@@ -73,10 +89,7 @@ def similar_classes(spark: SparkSession, sets: DataFrame, threshold: float) -> D
             break
         last = left <= FEW_PAIRS * size or (before is not None and 2 * left > before)
         if last:
-            x = others.select("file", F.col("set_id").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"))
-            y = members.select("file", F.col("set_id").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), (F.col("root") == F.col("top.root")).alias("in_top"))
-            near = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * threshold - _SLACK
-            pairs = x.join(y, "file").where((F.col("a_root") != F.col("b_root")) & near & (F.col("in_top") | (F.col("a") < F.col("b")))).select("a", "b")
+            pairs = _open_pairs(members, threshold)
         else:
             pairs = others.select(F.col("set_id").alias("a"), F.col("top.pivot").alias("b"))
         links = _links(sets, pairs, threshold)
