@@ -64,14 +64,13 @@ def measure(docs: DataFrame) -> DataFrame:
 def boilerplate(measured: DataFrame) -> DataFrame:
     """The lines (source, hash) that too many documents of a host carry.
 
-    Copies of a document are no sign of boilerplate, so a line's documents are told apart by what else they hold:
-    the smallest hash among their other lines.  Copies and near copies share it and count once.
+    Copies of a document are no sign of boilerplate, so documents that hold the same set of lines count once.  Any
+    other difference makes a document of its own, whatever else it shares with its host's pages.
     """
-    lines = F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda x: x["words"] > 0), lambda x: x["hash"])))
-    held = measured.select("source", lines.alias("hashes")).select(
-        "source", F.get("hashes", F.lit(0)).alias("least"), F.get("hashes", F.lit(1)).alias("next"), F.explode("hashes").alias("hash"))
-    other = F.when(F.col("hash") == F.col("least"), F.col("next")).otherwise(F.col("least"))
-    carriers = held.groupBy("source", "hash").agg(F.count_distinct(other).alias("documents")).where(F.col("documents") > MAX_LINE_DOCUMENTS)
+    lines = F.array_distinct(F.transform(F.filter("lines", lambda x: x["words"] > 0), lambda x: x["hash"]))
+    held = measured.select("source", F.array_sort(lines).alias("hashes")).select(
+        "source", F.xxhash64("hashes").alias("content"), F.explode("hashes").alias("hash"))
+    carriers = held.groupBy("source", "hash").agg(F.count_distinct("content").alias("documents")).where(F.col("documents") > MAX_LINE_DOCUMENTS)
     hosts = measured.groupBy(F.col("source").alias("host")).agg(F.count(F.lit(1)).alias("size"))
     return carriers.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where(
         F.col("documents") > MAX_LINE_SHARE * F.col("size")).select("source", "hash")

@@ -40,6 +40,20 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert all(menu not in t for t in kept.values()) and kept[200] == article
 
 
+@pytest.mark.parametrize("shared", [1, 5, 20, 40])
+def test_menus_of_many_lines_are_boilerplate(spark, shared):
+    """Pages made up for the test: a menu of some lines and one line of their own, and copies of the menu alone."""
+    rnd = random.Random(shared)
+    text = lambda n: " ".join(f"x{rnd.randrange(10**6)}" for _ in range(n))
+    menu = [text(6 + 200 // shared) for _ in range(shared)]
+    rows = [(i, "\n".join([*menu, text(10)])) for i in range(60)] + [(100 + i, "\n".join(menu)) for i in range(5)]
+    rows += [(200 + i, text(60)) for i in range(10)]
+    docs = spark.createDataFrame([(i, t, "en", "host", 0) for i, t in rows], SCHEMA)
+    got = {r.doc_id: r for r in quality.judge(spark, docs).collect()}
+    assert all(sorted(got[i].removed) == list(range(shared)) and not got[i].kept for i in [*range(60), *range(100, 105)])
+    assert all(got[i].removed is None and got[i].kept for i in range(200, 210))
+
+
 def test_mix_meets_its_targets(spark):
     docs = documents(spark, 300).where("doc_id <> 19")  # without the one very long text, sources can be met closely
     mixed = mixing.mix(spark, docs).collect()
