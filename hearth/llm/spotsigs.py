@@ -1,7 +1,9 @@
 """SpotSigs document fingerprints: short chains of content words that follow common words.
 
 Common words stand all over natural prose but hardly in menus and lists, so the chains mark the places that make up
-a text's own content.  The set of a text's chains is its fingerprint, and the overlap of two sets is their likeness.
+a text's own content.  Where no common word is near, as in lists, tables, code and other languages, every word starts
+a chain, so no part of a text goes unseen.  The set of a text's chains is its fingerprint, and the overlap of two sets is
+their likeness.
 """
 
 from __future__ import annotations
@@ -21,29 +23,37 @@ ANCHORS = (
     "con del el es las los para por se su una y"
 ).split()
 CHAIN = 2
+#: A content word with no common word among so many words before it starts a chain too.
+STRETCH = 5
 #: Overlap of signature sets from which two documents are near duplicates.
 SIMILARITY = 0.8
 #: Documents that one range of ids holds, about.
 RANGE_DOCUMENTS = 2_000
 
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Scripts written without spaces (Thai to Khmer, kana, Han): each of their characters begins a word.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]"
+_SEPARATORS = rf"[\x00-\x2F\x3A-\x60\x7B-\x7F]+|(?={_UNSPACED})"
 
 
 def signatures(text: Column) -> Column:
     """The sorted set of hashes of a text's chains.
 
-    The text's first content word starts a chain too, and a text of common words alone is one chain, so only a text
-    without words has an empty set.
+    Each depends only on the words around it, so an edit changes the chains at its own place and no others.  A text of
+    common words alone is one chain, so only a text without words has an empty set.
     """
-    def chains(words: Column) -> Column:
-        content = F.filter(
-            F.transform(words, lambda w, i: F.struct(w.alias("word"), F.get(words, i - 1).alias("before"))), lambda x: ~x["word"].isin(ANCHORS))
+    def chains(words: Column, common: Column) -> Column:
+        def starts(at: Column) -> Column:
+            near = F.greatest(*(F.get(common, at - k) for k in range(1, STRETCH + 1)))
+            return F.coalesce(F.get(common, at - 1) | ~near, F.lit(True))
+
+        content = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: ~F.get(common, x["at"]))
         marks = let(content, lambda c: F.transform(c, lambda x, i: F.when(
-            (i == 0) | x["before"].isin(ANCHORS), F.hash(x["word"], *(F.get(c, i + k)["word"] for k in range(1, CHAIN))))))
+            starts(x["at"]), F.hash(x["word"], *(F.get(c, i + k)["word"] for k in range(1, CHAIN))))))
         return let(F.array_distinct(F.array_compact(marks)), lambda m: F.when(
             (F.size(m) == 0) & (F.size(words) > 0), F.array(F.hash(F.array_join(words, " ")))).otherwise(F.sort_array(m)))
 
-    return let(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), ""), chains)
+    return let(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), ""), lambda words: let(
+        F.transform(words, lambda w: w.isin(ANCHORS)), lambda common: chains(words, common)))
 
 
 def near_duplicates(spark: SparkSession, prints: DataFrame, threshold: float = SIMILARITY) -> DataFrame:

@@ -122,6 +122,23 @@ def test_spot_signatures(spark):
     assert all(by_text.setdefault(r.text or "", got[r.doc_id].fingerprint) == got[r.doc_id].fingerprint for r in rows)
 
 
+def test_texts_with_few_common_words_are_fingerprinted_throughout(spark):
+    """Lists, and text in a script without spaces, all made up for the test."""
+    items, others = ([f"{x}{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for i in range(90)] for x in "xy")
+    han = "".join(chr(0x4E00 + 7 * i) for i in range(90))
+    texts = {
+        "list": " | ".join(items), "same start": " | ".join(items[:2] + others), "edited": " | ".join(items[:60] + others[:30]),
+        "start of prose": "the " + " | ".join(items[:10]), "more of it": "the " + " | ".join(items[:2] + others),
+        "han": han, "han edited": han[:80] + han[:10],
+    }
+    docs = spark.createDataFrame(list(texts.items()), "name string, text string")
+    sets = {r["name"]: set(r.marks) for r in docs.select("name", spotsigs.signatures(F.col("text")).alias("marks")).collect()}
+    like = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert len(sets["list"]) == 90 and like("list", "same start") < 0.05 and 0.4 < like("list", "edited") < 0.6
+    assert like("start of prose", "more of it") < 0.1
+    assert 0.8 < like("han", "han edited") < 1
+
+
 def test_language_of_held_out_texts(spark):
     """Texts are made up from common words of two languages."""
     rnd = random.Random(4)
