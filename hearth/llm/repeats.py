@@ -35,19 +35,19 @@ SHARD_SEGMENTS = 10_000
 #: An anchor with more contents than this is not indexed but counted window by window.
 ANCHOR_CONTENTS = 5_000
 
-_LOW = np.uint64(0xFFFFFFFF)
-_SEGMENTS = "content bigint, doc_id bigint, start int, windows int, again boolean"
+_SEGMENTS = "anchor int, content bigint, doc_id bigint, start int, windows int, again boolean"
 
 
 def _segments(words, n: int) -> tuple[np.ndarray, ...]:
-    """Row, first word, number of windows and content of every segment.
+    """Row, first word, number of windows, anchor and content of every segment.
 
-    A content is the anchor's hash in its upper and the words' hash in its lower half.
+    A content is the 64-bit hash of all the segment's words.  An anchor keeps 32 bits of its hash: it only brings
+    segments together, so two anchors that fall into one cost some work but make no copies.
     """
     hashes = words.hashes()
     if hashes.size < n:
         none = np.empty(0, dtype=np.int64)
-        return none, none, none, none
+        return none, none, none, none.astype(np.int32), none
     at = np.arange(hashes.size - ANCHOR + 1)
     grams = rolling(hashes, at, at + ANCHOR)
     row = np.repeat(np.arange(words.rows.size - 1), np.diff(words.rows))
@@ -57,8 +57,8 @@ def _segments(words, n: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     windows = np.diff(np.r_[first, begin.size])
     begin, anchor = begin[first], anchor[first]
-    content = (grams[anchor] & ~_LOW) | (rolling(hashes, begin, begin + windows + n - 1) & _LOW)
-    return row[begin], begin, windows, content.view(np.int64)
+    content = rolling(hashes, begin, begin + windows + n - 1)
+    return row[begin], begin, windows, (grams[anchor] >> np.uint64(32)).astype(np.uint32).view(np.int32), content.view(np.int64)
 
 
 def _list_segments(n: int):
@@ -66,14 +66,14 @@ def _list_segments(n: int):
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part.column("text"))
-                row, begin, windows, content = _segments(words, n)
+                row, begin, windows, anchor, content = _segments(words, n)
                 again = np.ones(row.size, dtype=bool)
-                order = np.lexsort((begin, content, row))
-                again[order] = np.r_[False, (np.diff(content[order]) == 0) & (np.diff(row[order]) == 0)][: row.size]
+                order = np.lexsort((begin, anchor, content, row))
+                again[order] = np.r_[False, np.all([np.diff(x[order]) == 0 for x in (anchor, content, row)], axis=0)][: row.size]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(content), part.column("doc_id").take(pa.array(row)), pa.array((begin - words.rows[row]).astype(np.int32)),
-                     pa.array(windows.astype(np.int32)), pa.array(again)],
-                    names=["content", "doc_id", "start", "windows", "again"])
+                    [pa.array(anchor), pa.array(content), part.column("doc_id").take(pa.array(row)),
+                     pa.array((begin - words.rows[row]).astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(again)],
+                    names=["anchor", "content", "doc_id", "start", "windows", "again"])
     return run
 
 
@@ -169,7 +169,7 @@ def _join_words(words, kept: np.ndarray, rows: np.ndarray) -> pa.Array:
 
 
 def _first_copies(found: DataFrame) -> DataFrame:
-    return found.groupBy("content").agg(
+    return found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"),
         # Only the first place in a document counts; the others are marked as again.
         F.expr("min_by(start * 256L + windows, doc_id) FILTER (WHERE NOT again)").alias("span"),
@@ -178,9 +178,9 @@ def _first_copies(found: DataFrame) -> DataFrame:
 
 def _later_copies(found: DataFrame, first: DataFrame) -> DataFrame:
     """Every segment but the earliest of its content."""
-    first = first.select("content", F.col("doc_id").alias("first_doc"))
+    first = first.select("anchor", "content", F.col("doc_id").alias("first_doc"))
     return (
-        found.join(first, "content").where(F.col("again") | (F.col("doc_id") > F.col("first_doc")))
+        found.join(first, ["anchor", "content"]).where(F.col("again") | (F.col("doc_id") > F.col("first_doc")))
         .select("doc_id", "start", "windows")
     )
 
@@ -196,7 +196,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, n: int = WINDOW) -> D
     """Runs of windows that stand earlier too: doc_id, start (word, from 0), windows (how many in a row)."""
     docs = docs.where("doc_id IS NOT NULL")
     found = docs.select("doc_id", "text").mapInArrow(_list_segments(n), _SEGMENTS)
-    contents = written(spark, _first_copies(found), "segments").withColumn("anchor", F.shiftright("content", 32))
+    contents = written(spark, _first_copies(found), "segments")
     shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
     shared = written(spark, contents.join(shared, "anchor").select("anchor", "contents", "doc_id", "span"), "shared-anchors")
     few, many = (shared.where(x) for x in (F.col("contents") <= ANCHOR_CONTENTS, F.col("contents") > ANCHOR_CONTENTS))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from hearth.llm import repeats, simhash
 from hearth.llm.components import components
+from hearth.llm.words import find_words
 from tests.llm.frames import SCHEMA, documents, split
 
 
@@ -36,6 +38,19 @@ def test_repeated_windows_go_and_nothing_else(spark, monkeypatch, contents):
     assert got == expected_cut(docs.collect())
 
 
+def test_segments_of_one_anchor_are_told_apart_by_64_bits():
+    """Made-up texts that end a shared passage each in its own way; half of a hash would mix some of them up."""
+    rnd = random.Random(6)
+    passage = " ".join(f"w{i}" for i in range(20))
+    texts = pa.array([f"{passage} {rnd.getrandbits(60)} {rnd.getrandbits(60)}" for _ in range(250_000)])
+    words = find_words(texts)
+    _, begin, windows, anchor, content = repeats._segments(words, 20)
+    own = windows + begin - words.rows[np.searchsorted(words.rows, begin, side="right") - 1] > 1  # reaches beyond the passage
+    keys = content[own]
+    assert np.unique(keys).size == keys.size > 200_000 and np.unique(anchor[own]).size < keys.size
+    assert np.unique(keys & 0xFFFFFFFF).size < keys.size
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(spark, docs).count() == 0
