@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from hearth.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
+# Copies of one row are expanded in runs of at most this many.
+_COPY_RUN = 10_000
+
 _STATS = {"mean": F.avg, "median": F.median}
 
 
@@ -35,7 +38,7 @@ def interpolate_by_position(
     copies costs its distinct rows; each distinct row then covers the
     position range start..end of its copies.  Neighbours come from two
     running windows (forwards and backwards), O(1) per row, and the copies
-    are expanded again at the end.  ``order`` must order all columns, so
+    are expanded again at the end, a run of them at a time.  ``order`` must order all columns, so
     rows that tie on it are identical.
     """
     cols = df.columns
@@ -55,7 +58,9 @@ def interpolate_by_position(
         "_next", F.last(F.when(v.isNotNull(), F.struct(F.col("_start").alias("p"), v.alias("v"))), ignorenulls=True)
         .over(backward)
     )
-    expanded = framed.withColumn("_pos", F.explode(F.sequence(F.col("_start"), F.col("_end"))))
+    runs = framed.withColumn("_run", F.explode(F.sequence(F.col("_start"), F.col("_end"), F.lit(_COPY_RUN).cast("bigint"))))
+    run_end = F.least(F.col("_run") + F.lit(_COPY_RUN - 1), F.col("_end"))
+    expanded = runs.withColumn("_pos", F.explode(F.sequence(F.col("_run"), run_end)))
     prev, nxt, pos = F.col("_prev"), F.col("_next"), F.col("_pos")
     filled = (
         F.when(v.isNotNull(), v)

@@ -9,13 +9,13 @@ from hearth.plans.panel import build_panel, clean_panel
 from hearth.plans.scenarios import RECOMMENDATION_COLUMNS, saved_recommendations
 from hearth.sources.csv_files import write_csv
 from hearth.sources.readers import read_csv, read_source
-from hearth.sources.store import TableStore
+from hearth.sources.store import TableStore, new_version
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export the joined panel as headed CSV under ``panel_csv`` and read it back by column name."""
     panel = build_panel(spark, folder)
-    path = TableStore.for_folder(spark, folder).path("panel_csv")
+    path = new_version(TableStore.for_folder(spark, folder).path("panel_csv"))
     write_csv(panel, path)
     return read_csv(spark, path, panel.schema)
 

@@ -33,6 +33,7 @@ from hearth.presets import (
     BOOSTED_STEP,
     BOOSTED_TREES,
     CV_FOLDS,
+    FOREST_LEAF_SHARE,
     FOREST_MAX_BINS,
     FOREST_MAX_DEPTH,
     FOREST_TREES,
@@ -44,8 +45,9 @@ from hearth.presets import (
     SEED,
     TEST_FRACTION,
     TREE_MEMORY_MB,
+    TREE_MEMORY_SETTING,
 )
-from hearth.sources.store import TableStore, folder_signature
+from hearth.sources.store import TableStore, folder_signature, new_version
 
 TRAINING_COLUMNS = ("zip", "date", *MODEL_COLUMNS)
 
@@ -179,13 +181,20 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
 
-def fit_forest(inputs: ModelInputs, trees: int = FOREST_TREES, max_depth: int = FOREST_MAX_DEPTH,
-               seed: int = SEED, max_bins: int = FOREST_MAX_BINS) -> RandomForestRegressionModel:
-    """Bootstrapped regression trees on all features, variance splits."""
+def _tree_memory(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(TREE_MEMORY_SETTING, str(TREE_MEMORY_MB)))
+
+
+def fit_forest(inputs: ModelInputs, trees: int = FOREST_TREES, max_depth: int = FOREST_MAX_DEPTH, seed: int = SEED,
+               max_bins: int = FOREST_MAX_BINS, leaf_share: float = FOREST_LEAF_SHARE) -> RandomForestRegressionModel:
+    """Bootstrapped regression trees on all features, variance splits.
+
+    A split must leave ``leaf_share`` of the training rows on both sides; depth is bounded by Spark alone (30).
+    """
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=inputs.target, numTrees=trees, maxDepth=max_depth,
         maxBins=max_bins, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
-        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
+        maxMemoryInMB=_tree_memory(inputs.train), cacheNodeIds=True, checkpointInterval=10, minWeightFractionPerNode=leaf_share,
     )
     return forest.fit(assemble(inputs.train, inputs.features))
 
@@ -195,7 +204,7 @@ def fit_boosted(inputs: ModelInputs, trees: int = BOOSTED_TREES, seed: int = SEE
     boosted = GBTRegressor(
         featuresCol="features", labelCol=inputs.target, maxIter=trees, stepSize=BOOSTED_STEP,
         maxDepth=BOOSTED_MAX_DEPTH, lossType="squared", featureSubsetStrategy="all", subsamplingRate=1.0,
-        seed=seed, checkpointInterval=10, maxMemoryInMB=TREE_MEMORY_MB,
+        seed=seed, checkpointInterval=10, maxMemoryInMB=_tree_memory(inputs.train),
     )
     return boosted.fit(assemble(inputs.train, inputs.features))
 
@@ -214,6 +223,21 @@ def split_metrics(model_name: str, parts: dict[str, DataFrame], label: str, pred
     return out.select(F.lit(model_name).alias("model"), "split", "rows", "mae", "rmse", "r2")
 
 
+@dataclass
+class SavedModel:
+    """A fitted tree ensemble and the folder it was saved in."""
+
+    model: RandomForestRegressionModel | GBTRegressionModel
+    path: str
+
+
+def save_model(model, folder: str) -> SavedModel:
+    """Save ``model`` as a new version in ``folder``."""
+    path = new_version(folder)
+    model.save(path)
+    return SavedModel(model, path)
+
+
 # Fitted models are kept per process and input, so the jobs that share one reuse it.
 _FITTED: dict[tuple, object] = {}
 
@@ -294,46 +318,32 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_model(spark: SparkSession, folder: str, target: str = LABEL, max_depth: int = FOREST_MAX_DEPTH,
-                 max_bins: int = FOREST_MAX_BINS) -> RandomForestRegressionModel:
+                 max_bins: int = FOREST_MAX_BINS) -> SavedModel:
     """The 100-tree forest of this folder's training rows, fitted once per process and saved."""
     store = TableStore.for_folder(spark, folder)
     key = (store.root, folder_signature(spark, folder), "forest", target, max_depth, max_bins)
+    return cached_fit(key, lambda: save_model(
+        fit_forest(training_inputs(spark, folder, target), max_depth=max_depth, max_bins=max_bins), store.path("forest_model")))
 
-    def fit():
-        model = fit_forest(training_inputs(spark, folder, target), max_depth=max_depth, max_bins=max_bins)
-        model.write().overwrite().save(store.path("forest_model"))
-        return model
 
-    return cached_fit(key, fit)
-
-
-def boosted_model(spark: SparkSession, folder: str) -> GBTRegressionModel:
+def boosted_model(spark: SparkSession, folder: str) -> SavedModel:
     """The 200-tree boosted model of this folder's training rows, fitted once per process and saved."""
     store = TableStore.for_folder(spark, folder)
     key = (store.root, folder_signature(spark, folder), "boosted")
-
-    def fit():
-        model = fit_boosted(training_inputs(spark, folder))
-        model.write().overwrite().save(store.path("boosted_model"))
-        return model
-
-    return cached_fit(key, fit)
+    return cached_fit(key, lambda: save_model(fit_boosted(training_inputs(spark, folder)), store.path("boosted_model")))
 
 
 def random_forest(spark: SparkSession, folder: str, max_depth: int = FOREST_MAX_DEPTH,
                   max_bins: int = FOREST_MAX_BINS) -> DataFrame:
-    """Fit (and save) the 100-tree forest; score it on the train and test rows.
-
-    Spark grows trees to depth 30 at most; deeper ones need more driver memory.
-    """
-    inputs, model = training_inputs(spark, folder), forest_model(spark, folder, max_depth=max_depth, max_bins=max_bins)
+    """Fit (and save) the 100-tree forest; score it on the train and test rows."""
+    inputs, model = training_inputs(spark, folder), forest_model(spark, folder, max_depth=max_depth, max_bins=max_bins).model
     parts = {s: predict_tree(model, df, inputs.features) for s, df in (("train", inputs.train), ("test", inputs.test))}
     return split_metrics("random_forest", parts, inputs.target)
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Fit (and save) the 200-tree boosted model; score it on the train and test rows."""
-    inputs, model = training_inputs(spark, folder), boosted_model(spark, folder)
+    inputs, model = training_inputs(spark, folder), boosted_model(spark, folder).model
     parts = {s: predict_tree(model, df, inputs.features) for s, df in (("train", inputs.train), ("test", inputs.test))}
     return split_metrics("gradient_boosting", parts, inputs.target)
 
@@ -351,7 +361,7 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     linear_parts = {s: df.withColumn("prediction", line) for s, df in (("test", inputs.test), ("held_out", held))}
     out = split_metrics("linear_regression", linear_parts, inputs.target)
     for name, model in (("random_forest", forest_model(spark, folder)), ("gradient_boosting", boosted_model(spark, folder))):
-        parts = {s: predict_tree(model, df, inputs.features) for s, df in (("test", inputs.test), ("held_out", held))}
+        parts = {s: predict_tree(model.model, df, inputs.features) for s, df in (("test", inputs.test), ("held_out", held))}
         out = out.unionByName(split_metrics(name, parts, inputs.target))
     return out
 
@@ -362,8 +372,17 @@ IMPORTANCE_SCHEMA = StructType(
 )
 
 
-def importance_rows(model_name: str, features: Sequence[str], importances) -> list[tuple]:
-    values = [float(v) for v in importances.toArray()]
+def importance_rows(spark: SparkSession, model_name: str, features: Sequence[str], saved: SavedModel) -> list[tuple]:
+    """Each feature's share of what all splits of all trees took off the summed squared error, ranked.
+
+    The splits are read from the saved model, a table with one row for each node.
+    """
+    node = F.col("nodeData")
+    reduction = F.sum(node["gain"] * node["impurityStats"][0])  # the first statistic of a node is the weight of its rows
+    splits = spark.read.parquet(f"{saved.path}/data").where(node["leftChild"] >= 0).groupBy(node["split"]["featureIndex"].alias("i")).agg(reduction.alias("r"))
+    found = {row["i"]: row["r"] for row in splits.collect()}
+    total = sum(found.values()) or 1.0
+    values = [found.get(i, 0.0) / total for i in range(len(features))]
     order = sorted(range(len(features)), key=lambda i: (-values[i], i))
     ranks = {i: r + 1 for r, i in enumerate(order)}
     return [(model_name, f, values[i], ranks[i]) for i, f in enumerate(features)]
@@ -371,7 +390,7 @@ def importance_rows(model_name: str, features: Sequence[str], importances) -> li
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importance of each feature in the forest and the boosted model, ranked."""
-    inputs = training_inputs(spark, folder)
-    rows = importance_rows("random_forest", inputs.features, forest_model(spark, folder).featureImportances)
-    rows += importance_rows("gradient_boosting", inputs.features, boosted_model(spark, folder).featureImportances)
+    features = features_for()
+    rows = importance_rows(spark, "random_forest", features, forest_model(spark, folder))
+    rows += importance_rows(spark, "gradient_boosting", features, boosted_model(spark, folder))
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)

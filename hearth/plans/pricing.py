@@ -2,13 +2,15 @@
 
 The bundle is one folder holding the fitted forest, the scaling statistics
 of the training rows (features and label) and the target's name, so a
-loaded bundle predicts exactly as the fitted model did.
+loaded bundle predicts exactly as the fitted model did.  Every target has
+bundles of its own, each training adds a version, and what is computed from a
+bundle belongs to that version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -46,7 +48,7 @@ from hearth.presets import (
     RECENT_FROM_YEAR,
 )
 from hearth.sources.readers import read_source
-from hearth.sources.store import TableStore, folder_signature
+from hearth.sources.store import TableStore, folder_signature, latest_version, new_version
 
 BUNDLE = "price_model"
 # The default buyer's income: the buy budget is ratio * income * 12 * 40.
@@ -58,6 +60,7 @@ class PriceModel:
     model: RandomForestRegressionModel
     stats: dict
     target: str
+    version: str | None = None  # where it is saved
 
     @property
     def features(self) -> list[str]:
@@ -82,40 +85,41 @@ class PriceModel:
         return predicted.withColumn(out, unscale(F.col("prediction"), mean, std)).drop("prediction")
 
 
-def save_bundle(spark: SparkSession, path: str, price: PriceModel) -> None:
-    """Model, scaling statistics and target under one path, replacing any earlier bundle."""
-    price.model.write().overwrite().save(f"{path}/forest")
-    stats_frame(spark, price.stats).write.mode("overwrite").parquet(f"{path}/scaling")
-    spark.createDataFrame([(price.target,)], "target string").write.mode("overwrite").parquet(f"{path}/target")
+def save_bundle(spark: SparkSession, path: str, price: PriceModel) -> PriceModel:
+    """Save model, scaling statistics and target as a new version in ``path``; earlier ones stay as they are."""
+    version = new_version(path)
+    price.model.save(f"{version}/forest")
+    stats_frame(spark, price.stats).write.parquet(f"{version}/scaling")
+    spark.createDataFrame([(price.target,)], "target string").write.parquet(f"{version}/target")
+    return replace(price, version=version)
 
 
 def load_bundle(spark: SparkSession, path: str) -> PriceModel:
-    model = RandomForestRegressionModel.load(f"{path}/forest")
-    stats = stats_from_frame(spark.read.parquet(f"{path}/scaling"))
-    target = spark.read.parquet(f"{path}/target").first()["target"]
-    return PriceModel(model, stats, target)
+    """The newest bundle saved in ``path``."""
+    version = latest_version(spark, path, "target")
+    if version is None:
+        raise FileNotFoundError(f"no price model in {path}")
+    target = spark.read.parquet(f"{version}/target").first()["target"]
+    return PriceModel(RandomForestRegressionModel.load(f"{version}/forest"), stats_from_frame(spark.read.parquet(f"{version}/scaling")), target, version)
 
 
-def bundle_path(spark: SparkSession, folder: str) -> str:
-    """Where this folder's price model is saved unless the caller names another path."""
-    return TableStore.for_folder(spark, folder).path(BUNDLE)
+def bundle_path(spark: SparkSession, folder: str, target: str = LABEL) -> str:
+    """Where this folder's models for ``target`` are saved unless the caller names another path."""
+    return TableStore.for_folder(spark, folder).path(f"{BUNDLE}_{target}")
 
 
 def fit_price_model(spark: SparkSession, folder: str, target: str = LABEL, model_path: str | None = None,
                     max_depth: int = FOREST_MAX_DEPTH, max_bins: int = FOREST_MAX_BINS) -> PriceModel:
     """Fit the forest on this folder's training rows (once per process) and save it with its scaling."""
     inputs = models.training_inputs(spark, folder, target)
-    price = PriceModel(models.forest_model(spark, folder, target, max_depth, max_bins), inputs.stats, target)
-    save_bundle(spark, model_path or bundle_path(spark, folder), price)
-    return price
+    price = PriceModel(models.forest_model(spark, folder, target, max_depth, max_bins).model, inputs.stats, target)
+    return save_bundle(spark, model_path or bundle_path(spark, folder, target), price)
 
 
-def _saved(spark: SparkSession, folder: str) -> PriceModel:
-    """The saved price model of this folder; one is trained first only where none was saved yet."""
+def home_value_model(spark: SparkSession, folder: str) -> PriceModel:
+    """The newest saved home-value model of this folder; one is trained first only where none was saved yet."""
     path = bundle_path(spark, folder)
-    if not TableStore.for_folder(spark, folder).exists(f"{BUNDLE}/target"):
-        fit_price_model(spark, folder)
-    return load_bundle(spark, path)
+    return load_bundle(spark, path) if latest_version(spark, path, "target") else fit_price_model(spark, folder)
 
 
 def train_price_model(spark: SparkSession, folder: str, train: bool = True, target: str = LABEL, model_path: str | None = None,
@@ -129,7 +133,7 @@ def train_price_model(spark: SparkSession, folder: str, train: bool = True, targ
         models.ml_dataset(spark, folder, target)
         price = fit_price_model(spark, folder, target, model_path, max_depth, max_bins)
     else:
-        price = load_bundle(spark, model_path or bundle_path(spark, folder))
+        price = load_bundle(spark, model_path or bundle_path(spark, folder, target))
     rows = models.split_rows(clean_panel(spark, folder), price.target)
     parts = {side: models.predict_tree(price.model, models.prepare(df, price.stats, price.features), price.features)
              for side, df in rows.items()}
@@ -155,7 +159,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Dollar predictions of the saved bundle for every held-out panel row."""
     rows = _held_out_raw(spark, folder)
-    out = _saved(spark, folder).predict(rows, "predicted")
+    out = home_value_model(spark, folder).predict(rows, "predicted")
     return out.select("zip", "date", F.col(LABEL).alias("actual"), "predicted")
 
 
@@ -191,9 +195,9 @@ def metro_predictions(clean: DataFrame, price: PriceModel, rules=METRO_RULES) ->
 
 def predicted_metro_values(spark: SparkSession, folder: str) -> DataFrame:
     """The buy objective's input: mean predicted home value per recoded metro and year."""
-    store = TableStore.for_folder(spark, folder)
-    return store.stage("metro_predictions", folder_signature(spark, folder),
-                       lambda: metro_predictions(clean_panel(spark, folder), _saved(spark, folder)))
+    price = home_value_model(spark, folder)
+    return TableStore.for_folder(spark, folder).stage(
+        "metro_predictions", (folder_signature(spark, folder), price.version), lambda: metro_predictions(clean_panel(spark, folder), price))
 
 
 BUY_CANDIDATE_COLUMNS = ("metro", "year", "housing_wage", "predicted_value", *SCALED_COLUMNS)
@@ -265,11 +269,17 @@ def recommend_end_to_end(
     weights: Sequence[float] = DEFAULT_WEIGHTS, model_path: str | None = None,
 ) -> DataFrame:
     """The command-line job: ETL, train or load the model, roll up metros, predict metro values,
-    then choose a metro for the default buyer exactly and by sampling."""
+    then choose a metro for the default buyer exactly and by sampling.
+
+    Homes are priced by a home-value model: for any other ``target`` the model is trained or loaded as asked, and the
+    prices come from this folder's home-value model.
+    """
     if train:
         price = fit_price_model(spark, folder, target, model_path)
     else:
-        price = load_bundle(spark, model_path or bundle_path(spark, folder))
+        price = load_bundle(spark, model_path or bundle_path(spark, folder, target))
+    if price.target != LABEL:
+        price = home_value_model(spark, folder)
     candidates = buy_candidates(metro_year_dataset(spark, folder), metro_predictions(clean_panel(spark, folder), price))
     candidates = TableStore.for_folder(spark, folder).write(candidates, "buyer_candidates")
     buyer = default_scenario(spark, income, weights=weights)
@@ -300,9 +310,9 @@ def model_comparison_study(spark: SparkSession, folder: str) -> DataFrame:
         out = scored if out is None else out.unionByName(scored)
     ranks = []
     for name, fit in (("random_forest", models.fit_forest), ("gradient_boosting", models.fit_boosted)):
-        model = fit(inputs)
-        ranks += models.importance_rows(name, inputs.features, model.featureImportances)
-        preds = {s: models.predict_tree(model, df, inputs.features) for s, df in parts.items()}
+        saved = models.save_model(fit(inputs), TableStore.for_folder(spark, folder).path(f"study_{name}"))
+        ranks += models.importance_rows(spark, name, inputs.features, saved)
+        preds = {s: models.predict_tree(saved.model, df, inputs.features) for s, df in parts.items()}
         out = out.unionByName(models.split_metrics(name, preds, inputs.target).withColumn("alpha", F.lit(None).cast("double")))
     importance = spark.createDataFrame(ranks, models.IMPORTANCE_SCHEMA).withColumn("split", F.lit("importance"))
     out = out.unionByName(importance, allowMissingColumns=True)

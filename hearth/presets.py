@@ -39,12 +39,15 @@ RIDGE_ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 LASSO_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
 CV_FOLDS = 5
 FOREST_TREES = 100
-# Spark trees need a depth bound; depth 10 fits the panel closely while a
-# 100-tree forest stays small enough for a one-gigabyte driver heap.
-FOREST_MAX_DEPTH = 10
+# Trees grow as deep as Spark allows; what ends a branch is its share of the
+# training rows, which also keeps a forest over any number of rows small enough
+# to hold in the driver.
+FOREST_MAX_DEPTH = 30
+FOREST_LEAF_SHARE = 0.001
 FOREST_MAX_BINS = 32
-# Split statistics each tree-growing task may hold, in MB; small enough that
-# eight concurrent tasks fit a one-gigabyte heap.
+# Split statistics each tree-growing task may hold, in MB, unless the session
+# sets it: small enough that eight concurrent tasks fit a one-gigabyte heap.
+TREE_MEMORY_SETTING = "spark.hearth.treeMemoryMB"
 TREE_MEMORY_MB = 64
 BOOSTED_TREES = 200
 BOOSTED_STEP = 0.1

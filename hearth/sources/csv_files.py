@@ -12,11 +12,11 @@ from hearth.sources.store import TableStore
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as headed CSV files (dates as YYYY-MM-DD, nulls as ``\\N``).
+    """Write ``df`` to the new folder ``path`` as headed CSV files (dates as YYYY-MM-DD, nulls as ``\\N``).
 
     White space, empty text, quotes and line breaks come back as they were.
     """
-    df.write.mode("overwrite").options(dateFormat="yyyy-MM-dd", **CSV_FORMAT).csv(path)
+    df.write.options(dateFormat="yyyy-MM-dd", **CSV_FORMAT).csv(path)
 
 
 def describe_columns(name: str, table: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def describe_columns(name: str, table: DataFrame) -> DataFrame:
 def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = PANEL_SOURCES) -> DataFrame:
     """Load ``{folder}/{name}.csv`` of every source into a typed table of its own and report what each column holds.
 
-    The tables are saved as ``source_{name}`` and replace those of an earlier load.
+    The tables are saved as ``source_{name}``.
     """
     store = TableStore.for_folder(spark, folder)
     loaded = {name: store.write(read_source(spark, folder, name, "csv"), f"source_{name}") for name in names}

@@ -4,24 +4,31 @@ Writing a stage and reading it back is how the jobs cut lineage: downstream
 plans start from files instead of re-running nine joins, and a lost executor
 only costs the tasks of the current stage.  The folder is the shared one the
 session names in ``spark.checkpoint.dir``, so every executor of a cluster sees it.
+
+Nothing is written over: every write makes a new version of its table, and
+readers take the newest complete one.  A DataFrame read from an older version
+therefore stays valid, whatever jobs run later or in other applications.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 from collections.abc import Callable
 from urllib.parse import quote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 _SUBFOLDER = "hearth"
 
-# Table path -> (signature of the inputs it was written from, its schema), for
-# stages written by this process.
-_WRITTEN: dict[str, tuple[tuple, object]] = {}
+# Table path -> (signature of the inputs it was written from, the version, its
+# schema), for stages written by this process.
+_WRITTEN: dict[str, tuple[tuple, str, StructType]] = {}
+# Versions that this process wrote, by the folder that holds them, oldest first.
+_VERSIONS: dict[str, list[str]] = {}
 
 
 def forget_stages() -> None:
@@ -68,8 +75,45 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_version(folder: str) -> str:
+    """A path for a new version of what ``folder`` holds; names sort by time."""
+    path = f"{folder}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _VERSIONS.setdefault(folder, []).append(path)
+    return path
+
+
+def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """What lies in ``folder`` under names that start with ``prefix``, sorted; nothing if there is no such folder."""
+    path, files = _file_system(spark, folder)
+    if not files.exists(path):
+        return []
+    return sorted(s.getPath().toString() for s in files.listStatus(path) if s.getPath().getName().startswith(prefix))
+
+
+def latest_version(spark: SparkSession, folder: str, last_part: str = "") -> str | None:
+    """The newest complete version in ``folder``: one whose ``last_part``, which is written last, was finished."""
+    for path in reversed(children(spark, folder, "version=")):
+        done, files = _file_system(spark, f"{path}/{last_part}/_SUCCESS" if last_part else f"{path}/_SUCCESS")
+        if files.exists(done):
+            return path
+    return None
+
+
+def drop_old_versions(spark: SparkSession) -> int:
+    """Delete all but the newest of the versions that this process wrote, and return how many were deleted.
+
+    Call it when no DataFrame of an earlier job is in use any more.
+    """
+    dropped = 0
+    for versions in _VERSIONS.values():
+        while len(versions) > 1:
+            path, files = _file_system(spark, versions.pop(0))
+            dropped += bool(files.delete(path, True))
+    return dropped
+
+
 class TableStore:
-    """Named Parquet tables under one root folder."""
+    """Named Parquet tables under one root folder, each in versions."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -84,46 +128,65 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _read(self, version: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(version).select(*schema.fieldNames())
+
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the table as read back."""
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the new version of table ``name`` and return it as read back."""
+        version, writer = new_version(self.path(name)), df.write
         if partition_by:
             # Rows of a partition meet in a few tasks first, else every task writes a file for every partition.
-            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+            writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        writer.parquet(version)
         _WRITTEN.pop(self.path(name), None)
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        return self._read(version, df.schema)
 
     def stage(
         self, name: str, signature: tuple, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()
     ) -> DataFrame:
         """Table ``name`` built from inputs identified by ``signature``.
 
-        When this process already wrote it from the same inputs it is read
-        back as it stands; otherwise ``build()`` is written, replacing it.
+        When this process already wrote it from the same inputs that version
+        is read back; otherwise ``build()`` is written as a new one.
         """
         path = self.path(name)
         seen = _WRITTEN.get(path)
         if seen is not None and seen[0] == signature:
-            schema = seen[1]
-            return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+            return self._read(seen[1], seen[2])
         df = build()
         out = self.write(df, name, partition_by)
-        _WRITTEN[path] = (signature, df.schema)
+        _WRITTEN[path] = (signature, _VERSIONS[path][-1], df.schema)
         return out
 
+    def write_part(self, df: DataFrame, name: str, part: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Write ``df`` as the new version of one ``part`` (``key=value``) of table ``name``; other parts stay."""
+        df.write.partitionBy(*partition_by).parquet(new_version(f"{self.path(name)}/{part}"))
+
+    def part_versions(self, name: str) -> list[str]:
+        """The newest complete version of every part of table ``name``."""
+        parts = children(self.spark, self.path(name))
+        return [v for v in (latest_version(self.spark, part) for part in parts) if v]
+
+    def read_parts(self, name: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
+        """The newest version of every part of table ``name``, or only these ``folders`` of it.
+
+        ``schema`` may name keys of the parts, such as ``run``.
+        """
+        folders = self.part_versions(name) if folders is None else folders
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders).select(*schema.fieldNames())
+
     def replace_run(self, df: DataFrame, name: str, run: str) -> DataFrame:
         """Replace what table ``name`` holds of ``run`` with ``df``, also when that is empty; other runs stay."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/run={quote(run, safe='')}")
-        schema = StructType([*df.schema.fields, StructField("run", StringType())])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        self.write_part(df, name, f"run={quote(run, safe='')}")
+        return self.read_parts(name, StructType([*df.schema.fields, StructField("run", StringType())]))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        version = latest_version(self.spark, self.path(name))
+        if version is None:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return self.spark.read.parquet(version)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.read(name).schema
-        except AnalysisException:
-            return False
-        return True
+        return latest_version(self.spark, self.path(name)) is not None
