@@ -64,14 +64,15 @@ def measure(docs: DataFrame) -> DataFrame:
 def boilerplate(measured: DataFrame) -> DataFrame:
     """The lines (source, hash) that too many documents of a host carry.
 
-    Copies of a document are no sign of boilerplate, so documents that hold the same set of lines count once.  Any
+    Copies of a document are no sign of boilerplate, so documents that hold the same set of lines count once, among a
+    line's carriers and in the size of the host.  Any
     other difference makes a document of its own, whatever else it shares with its host's pages.
     """
     lines = F.array_distinct(F.transform(F.filter("lines", lambda x: x["words"] > 0), lambda x: x["hash"]))
-    held = measured.select("source", F.array_sort(lines).alias("hashes")).select(
-        "source", F.xxhash64("hashes").alias("content"), F.explode("hashes").alias("hash"))
+    contents = measured.select("source", F.array_sort(lines).alias("hashes")).withColumn("content", F.xxhash64("hashes"))
+    held = contents.select("source", "content", F.explode("hashes").alias("hash"))
     carriers = held.groupBy("source", "hash").agg(F.count_distinct("content").alias("documents")).where(F.col("documents") > MAX_LINE_DOCUMENTS)
-    hosts = measured.groupBy(F.col("source").alias("host")).agg(F.count(F.lit(1)).alias("size"))
+    hosts = contents.groupBy(F.col("source").alias("host")).agg(F.count_distinct("content").alias("size"))
     return carriers.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where(
         F.col("documents") > MAX_LINE_SHARE * F.col("size")).select("source", "hash")
 
