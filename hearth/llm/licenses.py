@@ -2,8 +2,8 @@
 
 Every pair of neighbouring words is joined to the places where it stands in the templates.  Hits on one diagonal (word
 position less template position) belong to one alignment, so counting votes by diagonal finds it without comparing
-any text with a template.  Neighbouring diagonals are merged, as a word put in or left out moves the rest by one, and
-a span counts once enough of its template is covered within a stretch about as long as the template.
+any text with a template.  Neighbouring diagonals are merged, as a word put in or left out moves the rest by one.  A span
+counts if few words of its template are missing, changed or mixed with others.
 """
 
 from __future__ import annotations
@@ -22,14 +22,21 @@ NOTICES = (
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc", "this work is licensed under a creative commons attribution license"),
     ("cc-by", "licensed under cc by 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
 )
-#: Least share of a notice's word pairs that a span must cover.
-MIN_COVER = 0.85
+#: Words put in, left out or changed, as a share of a notice's words, up to which a span still counts.
+MAX_CHANGED = 0.15
 #: Diagonals at most this far apart are one alignment.
 DIAGONAL_GAP = 2
 
@@ -75,15 +82,17 @@ def scan(spark: SparkSession, docs: DataFrame) -> DataFrame:
     step = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DIAGONAL_GAP, F.lit(True))
     notices = votes.where("NOT whole AND template >= 0").withColumn("new", step.cast("int"))
     notices = notices.withColumn("span", F.sum("new").over(order)).groupBy("doc_id", "template", "label", "pairs", "span").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("covered"),
+        # A pair of words covers both, so a changed word between two others costs itself alone.
+        F.size(F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("covered")), lambda at: F.array(at, at + 1))))).alias("matched"),
         F.min("first_place").alias("begin"), F.max("last_place").alias("end"))
-    close = F.col("end") - F.col("begin") < F.col("pairs") * 1.25 + DIAGONAL_GAP
-    notices = notices.where(close).select(
-        "doc_id", "label", (F.col("covered") / F.col("pairs")).alias("cover"), F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("words"))
+    length = F.greatest(F.col("pairs") + 1, F.col("end") - F.col("begin") + 2)  # in words, of the template or the span
+    notices = notices.select(
+        "doc_id", "label", (F.col("matched") / length).alias("cover"), (length - F.col("matched") <= (F.col("pairs") + 1) * MAX_CHANGED).alias("found"),
+        F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("words"))
     phrases = votes.where("whole AND size(covered) = pairs").select(
-        "doc_id", "label", F.lit(1.0).alias("cover"), F.col("diagonal").alias("start"), F.lit(None).cast("int").alias("words"))
+        "doc_id", "label", F.lit(1.0).alias("cover"), F.lit(True).alias("found"), F.col("diagonal").alias("start"), F.lit(None).cast("int").alias("words"))
     lengths = votes.where("template < 0").select(
-        "doc_id", "label", F.lit(0.0).alias("cover"), F.lit(None).cast("int").alias("start"), F.col("diagonal").alias("words"))
+        "doc_id", "label", F.lit(0.0).alias("cover"), F.lit(False).alias("found"), F.lit(None).cast("int").alias("start"), F.col("diagonal").alias("words"))
     found = notices.unionByName(phrases).unionByName(lengths)
 
     def labels(which):
@@ -92,7 +101,7 @@ def scan(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(
         F.max("words").cast("bigint").alias("n_words"), F.count("start").alias("n_base"),
         F.min("start").cast("bigint").alias("first_word"), F.max("start").cast("bigint").alias("last_word"),
-        labels(F.col("start").isNotNull()).alias("base_labels"), labels(F.col("cover") >= MIN_COVER).alias("labels"), F.max("cover").alias("score"))
+        labels(F.col("start").isNotNull()).alias("base_labels"), labels(F.col("found")).alias("labels"), F.max("cover").alias("score"))
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
