@@ -21,7 +21,7 @@ from hearth.llm.words import slices
 PROFILE = 300
 #: Of the labelled documents, one in so many is held out of the profiles.
 FOLDS = 5
-#: Texts are counted in pieces of this many characters, which bounds memory.
+#: Texts are counted in pieces of this many characters, which bounds memory and changes no count.
 PIECE = 1_000_000
 
 _SPACE = 32
@@ -35,13 +35,16 @@ def _letters() -> np.ndarray:
 def letter_groups(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The groups of one to three characters and their counts; everything but letters counts as a space."""
     groups, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    text = f" {text.lower()} "
     for at in range(0, len(text), PIECE):
-        codes = np.frombuffer(text[at : at + PIECE].lower().encode("utf-32-le"), dtype="<u4").astype(np.int64)
-        codes = np.r_[_SPACE, np.where(_letters()[codes], codes, _SPACE), _SPACE]
+        seen = min(at, 2)  # characters of the piece before, with which groups may begin
+        codes = np.frombuffer(text[at - seen : at + PIECE].encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        codes = np.where(_letters()[codes], codes, _SPACE)
         pairs = codes[:-1] << 21 | codes[1:]
         # A group of two or three is kept where it has no two spaces in a row.
         apart = (codes[:-1] != _SPACE) | (codes[1:] != _SPACE)
-        found = [codes[codes != _SPACE], pairs[apart], (pairs[:-1] << 21 | codes[2:])[apart[:-1] & apart[1:]]]
+        single, double = codes[seen:], slice(max(seen - 1, 0), None)
+        found = [single[single != _SPACE], pairs[double][apart[double]], (pairs[:-1] << 21 | codes[2:])[apart[:-1] & apart[1:]]]
         new, often = np.unique(np.concatenate(found), return_counts=True)
         groups, counts = _add(np.concatenate([groups, new]), np.concatenate([counts, often])) if groups.size else (new, often)
     return groups, counts
@@ -68,9 +71,10 @@ def learn_profiles(labelled: DataFrame) -> pd.DataFrame:
     """lang, letters and place (from 0) of the most frequent groups of each language, counted over all labelled texts."""
     texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     counts = texts.mapInArrow(_count_groups, "lang string, letters bigint, n bigint").groupBy("lang", "letters").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "letters")) - 1
-    # PROFILE rows for each language: small enough for every task.
-    return counts.withColumn("place", place).where(F.col("place") < PROFILE).select("lang", "letters", "place").toPandas()
+    number = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "letters"))
+    # PROFILE rows for each language: small enough for every task.  The plain limit lets Spark cut each task's own ranking first.
+    top = counts.withColumn("number", number).where(F.col("number") <= PROFILE)
+    return top.select("lang", "letters", (F.col("number") - 1).alias("place")).toPandas()
 
 
 def predict(docs: DataFrame, profiles: pd.DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ SAMPLE_CHARACTERS = 8_000
 #: Payloads shorter than this are always stored in full.
 MIN_REVISIT_BYTES = 0
 READ_BYTES = 1 << 20
+#: An archive that has reached this size is closed.
+ARCHIVE_BYTES = 1 << 30
 
 _ID = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -79,24 +81,32 @@ def build_dictionary(samples: list[bytes]) -> bytes:
 
 
 def _write_archives(folder: str, dictionary: bytes, date: str):
-    """Write the records of a task to an archive of its own and report its path."""
+    """Write the records of a task to archives of its own and report their paths; a full one is closed and a new one begun."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         store, root = fs.FileSystem.from_uri(folder)
         # A task that runs again writes a new file; only paths that a finished task reports are ever read.
-        path, out, count = f"archive-{uuid.uuid4().hex}.warc.zst", None, 0
+        out = None
+
+        def close() -> pa.RecordBatch:
+            out.close()
+            return pa.RecordBatch.from_pydict({"path": [f"{folder}/{path}"], "records": [count]})
+
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "refers_to"))):
                 if out is None:
+                    path, count = f"archive-{uuid.uuid4().hex}.warc.zst", 0
                     store.create_dir(root)
                     out = store.open_output_stream(f"{root}/{path}", compression=None)
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                 page_id, url, html, refers_to = (v.as_py() for v in row)
                 out.write(compressor.compress(record(page_id, url, (html or "").encode(), refers_to, date)))
                 count += 1
+                if out.tell() >= ARCHIVE_BYTES:
+                    yield close()
+                    out = None
         if out is not None:
-            out.close()
-            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{path}"], "records": [count]})
+            yield close()
     return run
 
 
