@@ -34,13 +34,15 @@ def file_sets(sets: DataFrame, threshold: float) -> DataFrame:
     ``n - threshold * n + 1`` rarest.  Lengths are cut into partitions whose bounds grow by ``1 / threshold``; a set
     visits its own and the next.
     """
-    items = sets.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("uses"))
-    sorted_items = items.join(counts, "item").groupBy("set_id", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "item"))).alias("items"))
+    items = sets.select("set_id", F.explode("items").alias("item"))
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")  # an item of one set leads to no other
+    shared = items.join(counts, "item").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("shared"))
+    shared = shared.join(sets.select("set_id", F.size("items").alias("size")), "set_id").withColumn("own", F.col("size") - F.size("shared"))
     kept = F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1
     length = F.log(F.col("size").cast("double")) / -F.log(F.lit(threshold))
     partitions = F.sequence(F.floor(length - _SLACK), F.floor(length + 1 + _SLACK))
-    rare = sorted_items.select("set_id", "size", partitions.alias("lengths"), F.posexplode(F.slice("items", F.lit(1), kept.cast("int"))["item"]).alias("place", "item"))
+    rare = F.slice("shared", F.lit(1), F.greatest(kept - F.col("own"), F.lit(0)).cast("int"))
+    rare = shared.select("set_id", "size", "own", partitions.alias("lengths"), F.posexplode(rare).alias("after", "item")).withColumn("place", F.col("own") + F.col("after"))
     visits = rare.select("set_id", "size", "place", "item", F.get("lengths", F.lit(0)).alias("home"), F.explode("lengths").alias("length"))
     return visits.select("set_id", "size", "place", "home", F.struct("item", "length").alias("file"))
 

@@ -26,6 +26,14 @@ def test_archives_give_back_every_page(spark):
     assert warc.read_archives(warc.write_archives(spark, df.limit(0))).count() == 0
 
 
+def test_full_archives_are_closed(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 70_000)
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 512), 40) AS html").coalesce(1)
+    archives = warc.write_archives(spark, pages)
+    assert archives.count() > 1 and archives.selectExpr("sum(records)").first()[0] == 300
+    assert {r.page_id: r.payload.decode() for r in warc.read_archives(archives).collect()} == {r.page_id: r.html for r in pages.collect()}
+
+
 def test_preferences(spark):
     s, u, a, b = ("system", "be kind"), ("user", "hi"), ("assistant", "hello"), ("assistant", "no")
     pairs = [(1, [s, u, a], [s, u, b]), (2, [u, a], [u, a]), (3, [u], [u, a, u]), (4, None, [u]), (5, [], []), (6, [a], [b, u])]

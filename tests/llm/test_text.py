@@ -54,6 +54,16 @@ def test_menus_of_many_lines_are_boilerplate(spark, shared):
     assert all(got[i].removed is None and got[i].kept for i in range(200, 210))
 
 
+def test_copies_do_not_hide_a_menu(spark):
+    """Sixty made-up pages that are little but a menu, on a host with thousands of copies of another page."""
+    rnd = random.Random(5)
+    text = lambda n: " ".join(f"x{rnd.randrange(10**6)}" for _ in range(n))
+    menu, other = text(60), text(80)
+    rows = [(i, f"{menu}\n{text(5)}") for i in range(60)] + [(100 + i, other) for i in range(2000)]
+    docs = spark.createDataFrame([(i, t, "en", "host", 0) for i, t in rows], SCHEMA)
+    assert sorted(r.doc_id for r in quality.judge(spark, docs).where("kept").collect()) == list(range(100, 2100))
+
+
 def test_mix_meets_its_targets(spark):
     docs = documents(spark, 300).where("doc_id <> 19")  # without the one very long text, sources can be met closely
     mixed = mixing.mix(spark, docs).collect()
@@ -103,8 +113,28 @@ def test_licenses(spark):
     got = {r.doc_id: r for r in licenses.scan(spark, docs).collect()}
     assert {i: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for i, r in got.items() if i not in (5, 6)} == {
         1: (9, 2, 3, 7, "apache,mit"), 2: (0, 0, None, None, ""), 3: (0, 0, None, None, ""), 4: (4, 0, None, None, ""), 7: (7, 2, 1, 4, "gpl")}
-    assert got[5].labels == "" or got[5].labels == "bsd"
-    assert got[5].score > 0.7 and got[6].labels == ""
+    assert got[5].labels == "bsd" and 0.85 < got[5].score < 1 and got[6].labels == ""
+
+
+def test_changed_notices(spark):
+    """Every notice, made-up words around it, with none to five of its words changed, left out or put in."""
+    rnd = random.Random(9)
+    rows = []
+    for _, notice in licenses.NOTICES:
+        for changes in range(6):
+            words = notice.split()
+            places = rnd.sample(range(1, len(words) - 1), min(changes, len(words) - 2))
+            for at in sorted(places, reverse=True):
+                words[at : at + 1] = rnd.choice([["other"], [], [words[at], "more"]])
+            rows.append((len(rows), " ".join(["some", "text", *words, "and", "text"]), notice, changes))
+    got = {r.doc_id: r for r in licenses.scan(spark, spark.createDataFrame(rows, "doc_id bigint, text string, notice string, changes int")).collect()}
+    label = {n: name for name, n in licenses.NOTICES}
+    for i, _, notice, changes in rows:
+        found = label[notice] in got[i].labels.split(",")
+        if changes <= 0.15 * len(notice.split()) - 1 or not changes:  # neighbouring changes may cost one word more
+            assert found, (notice, changes)
+        if changes > 0.3 * len(notice.split()) and not got[i].base_labels:  # a word put in may stand for one left out
+            assert not found, (notice, changes)
 
 
 def test_spot_signatures(spark):
@@ -122,6 +152,35 @@ def test_spot_signatures(spark):
     assert all(by_text.setdefault(r.text or "", got[r.doc_id].fingerprint) == got[r.doc_id].fingerprint for r in rows)
 
 
+def expected_chains(text: str) -> set[tuple]:
+    words = [w for w in regex.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()) if w]
+    content = [i for i, w in enumerate(words) if w not in spotsigs.ANCHORS]
+    chains = set()
+    for n, at in enumerate(content):
+        if at == 0 or words[at - 1] in spotsigs.ANCHORS or not any(w in spotsigs.ANCHORS for w in words[max(0, at - spotsigs.STRETCH) : at]):
+            chains.add(tuple(words[i] for i in content[n : n + spotsigs.CHAIN]))
+    return chains or ({tuple(words)} if words else set())
+
+
+def test_likeness_is_the_overlap_of_chains(spark):
+    """Made-up prose with common words, lists without any, and texts of common words alone."""
+    rnd = random.Random(12)
+    pick = lambda n: " ".join(rnd.choice([rnd.choice(spotsigs.ANCHORS), *(f"w{rnd.randrange(40)}" for _ in range(rnd.choice([2, 9])))]) for _ in range(n))
+    texts = [pick(rnd.randrange(90)) for _ in range(50)] + ["the of and", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    like = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for row in spotsigs.fingerprint_edits(docs).collect():
+        text, after = texts[row.doc_id] or "", texts[(row.doc_id + 1) % len(texts)] or ""
+        own, n = expected_chains(text), len(text)
+        assert len(row.marks) == len(own)
+        assert row.near_edited == pytest.approx(like(own, expected_chains(text[: n - n // 2] + after[: n // 2])))
+        assert row.near_next == pytest.approx(like(own, expected_chains(after)))
+
+
+def test_no_texts_to_fingerprint(spark):
+    assert spotsigs.fingerprint_edits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_texts_with_few_common_words_are_fingerprinted_throughout(spark):
     """Lists, and text in a script without spaces, all made up for the test."""
     items, others = ([f"{x}{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for i in range(90)] for x in "xy")
@@ -151,3 +210,14 @@ def test_language_of_held_out_texts(spark):
     assert got[900].lang_pred == got[901].lang_pred == "und" and got[902].lang_pred == "de"
     none = language.learn_profiles(spark.createDataFrame([], SCHEMA))
     assert {r.lang_pred for r in language.predict(docs, none).collect()} == {"und"}
+
+
+@pytest.mark.parametrize("piece", [1, 3, 100, 10**6])
+def test_letter_groups_do_not_depend_on_pieces(monkeypatch, piece):
+    """Counts against a plain loop, over made-up text with accents, digits and runs of spaces."""
+    monkeypatch.setattr(language, "PIECE", piece)
+    text = "Grüße,  aus Köln 42x! " * 9 + "É"
+    plain = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+    expected = Counter(plain[i : i + n] for n in (1, 2, 3) for i in range(len(plain) - n + 1) if "  " not in plain[i : i + n] and plain[i : i + n] != " ")
+    code = lambda group: sum(ord(c) << 21 * i for i, c in enumerate(reversed(group)))
+    assert dict(zip(*map(list, language.letter_groups(text)))) == {code(g): n for g, n in expected.items()}
