@@ -36,6 +36,7 @@ def file_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """
     items = sets.select("set_id", F.explode("items").alias("item"))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")  # an item of one set leads to no other
+    counts = written(sets.sparkSession, counts, "item-uses")
     shared = items.join(counts, "item").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("shared"))
     shared = shared.join(sets.select("set_id", F.size("items").alias("size")), "set_id").withColumn("own", F.col("size") - F.size("shared"))
     kept = F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1

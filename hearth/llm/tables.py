@@ -19,12 +19,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+#: Spark's setting to delete the shuffle files of an execution at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     This ends its lineage: what follows starts from files, also after executors are lost, and a table that is
-    read several times is computed once.
+    read several times is computed once.  The shuffle files behind it are deleted at once, so a job of many stages takes
+    no more disk than its largest one.
     """
-    path = new_folder(spark, name)
-    df.write.parquet(path)
+    path, before = new_folder(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
