@@ -36,20 +36,20 @@ def forget_stages() -> None:
     _WRITTEN.clear()
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's view of ``path``: its path object and file system, for local folders and remote stores alike."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    hadoop_path, files = _file_system(spark, path)
+    hadoop_path, files = file_system(spark, path)
     return files.getFileStatus(hadoop_path).isFile()
 
 
 def folder_signature(spark: SparkSession, folder: str) -> tuple:
     """Identify a folder of input tables: its path, and each table's name, change time, size and number of files."""
-    path, files = _file_system(spark, folder)
+    path, files = file_system(spark, folder)
     tables = []
     for status in files.listStatus(path):
         held = files.getContentSummary(status.getPath())
@@ -84,7 +84,7 @@ def new_version(folder: str) -> str:
 
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """What lies in ``folder`` under names that start with ``prefix``, sorted; nothing if there is no such folder."""
-    path, files = _file_system(spark, folder)
+    path, files = file_system(spark, folder)
     if not files.exists(path):
         return []
     return sorted(s.getPath().toString() for s in files.listStatus(path) if s.getPath().getName().startswith(prefix))
@@ -93,7 +93,7 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
 def latest_version(spark: SparkSession, folder: str, last_part: str = "") -> str | None:
     """The newest complete version in ``folder``: one whose ``last_part``, which is written last, was finished."""
     for path in reversed(children(spark, folder, "version=")):
-        done, files = _file_system(spark, f"{path}/{last_part}/_SUCCESS" if last_part else f"{path}/_SUCCESS")
+        done, files = file_system(spark, f"{path}/{last_part}/_SUCCESS" if last_part else f"{path}/_SUCCESS")
         if files.exists(done):
             return path
     return None
@@ -107,7 +107,7 @@ def drop_old_versions(spark: SparkSession) -> int:
     dropped = 0
     for versions in _VERSIONS.values():
         while len(versions) > 1:
-            path, files = _file_system(spark, versions.pop(0))
+            path, files = file_system(spark, versions.pop(0))
             dropped += bool(files.delete(path, True))
     return dropped
 
