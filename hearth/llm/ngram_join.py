@@ -30,6 +30,8 @@ PERCENT = 90
 COUNTED_PREFIXES = 3
 #: The counted n-grams of a set, and the others, are each told by how many fall into so many ranges of hashes.
 PARTS = 16
+#: Words of 64 bits that tell for so many ranges of hashes whether a set has an odd number of n-grams there.
+ODD_WORDS = 8
 #: Sets that the others of a file are compared with in one round.
 HUBS = 8
 #: All pairs left are compared once they are so few for each filed n-gram, or once a round links fewer than this share of
@@ -37,7 +39,7 @@ HUBS = 8
 FEW_PAIRS = 0.1
 FEW_LINKS = 0.05
 
-_SETS = "doc_id bigint, size bigint, counted int, mark_a bigint, mark_b bigint, parts array<int>, items array<bigint>"
+_SETS = "doc_id bigint, size bigint, counted int, mark_a bigint, mark_b bigint, odd array<bigint>, parts array<int>, items array<bigint>"
 
 
 def ngram_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def ngram_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _filed(words_each: int, percent: int):
-    """For each document: size, identity (128 bits) and parts of its set, and its counted n-grams (or as many more as a prefix needs)."""
+    """For each document: size, identity (128 bits), odd ranges and parts of its set, and its counted n-grams (or as many more as a prefix needs)."""
     share = min(1.0, COUNTED_PREFIXES * (100 - percent) / 100)
     bound = np.uint64(int(share * (2**64 - 2**12)))
 
@@ -78,13 +80,16 @@ def _filed(words_each: int, percent: int):
                 with np.errstate(over="ignore"):
                     total = np.r_[np.uint64(0), np.cumsum(mix(items + np.uint64(seed)))]
                     marks.append((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64))
+            odd, place = np.zeros(size.size * ODD_WORDS, dtype=np.uint64), mix(items)
+            np.bitwise_xor.at(odd, row * ODD_WORDS + (place >> np.uint64(6)).astype(np.int64) % ODD_WORDS, np.uint64(1) << (place & np.uint64(63)))
             kept = np.maximum(counted, np.minimum(size, size - -(-percent * size // 100) + 1))
             inside = np.arange(items.size) - offsets[row] < kept[row]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(size), pa.array(counted.astype(np.int32)), *map(pa.array, marks),
+                pa.ListArray.from_arrays(pa.array(np.arange(size.size + 1, dtype=np.int32) * ODD_WORDS), pa.array(odd.view(np.int64))),
                 pa.ListArray.from_arrays(pa.array(np.arange(size.size + 1, dtype=np.int32) * 2 * PARTS), pa.array(parts.astype(np.int32))),
                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(kept)].astype(np.int32)), pa.array(items[inside].view(np.int64))),
-            ], names=["doc_id", "size", "counted", "mark_a", "mark_b", "parts", "items"])
+            ], names=["doc_id", "size", "counted", "mark_a", "mark_b", "odd", "parts", "items"])
         pa.default_memory_pool().release_unused()  # this process waits for its next task beside Spark's own
 
     return run
@@ -128,6 +133,12 @@ def may_link(a: Column, b: Column, percent: int) -> Column:
     return (100 * low >= percent * high) & position
 
 
+def few_differ(a: Column, b: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets can overlap enough by their odd ranges: where only one is odd, some n-gram is in one set alone."""
+    apart = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(ODD_WORDS)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * sizes
+
+
 def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose n-grams fall into the ranges of hashes alike enough: no range can share more than its smaller count."""
     a, b = (sets.select(F.col("set_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("parts").alias(f"{x}_parts")) for x in "ab")
@@ -157,11 +168,13 @@ def _hub_pairs(met: DataFrame, turn: int) -> DataFrame:
     return often.select("a", F.explode(F.slice("hubs", 1, HUBS)["b"]).alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _all_pairs(met: DataFrame, percent: int) -> DataFrame:
+def _all_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair of sets of different classes that the files leave possible; one of the two is outside the file's largest class."""
-    a, b = (met.select("item", F.col("member").alias(x), F.col("root").alias(f"{x}_root"), (F.col("root") == F.col("largest")).alias(f"{x}_largest")) for x in "ab")
+    met = met.join(sets.select("set_id", "odd"), F.col("member.set_id") == F.col("set_id"))
+    a, b = (met.select("item", F.col("member").alias(x), F.col("odd").alias(f"{x}_odd"), F.col("root").alias(f"{x}_root"), (F.col("root") == F.col("largest")).alias(f"{x}_largest")) for x in "ab")
     once = F.col("b_largest") | (F.col("a.set_id") < F.col("b.set_id"))
-    pairs = a.where("NOT a_largest").join(b, "item").where((F.col("a_root") != F.col("b_root")) & once & may_link(F.col("a"), F.col("b"), percent))
+    few = few_differ(F.col("a_odd"), F.col("b_odd"), F.col("a.size") + F.col("b.size"), percent)
+    pairs = a.where("NOT a_largest").join(b, "item").where((F.col("a_root") != F.col("b_root")) & once & may_link(F.col("a"), F.col("b"), percent) & few)
     return pairs.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
 
 
@@ -179,7 +192,7 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, filed: Da
             return roots
         met = written(spark, known.join(files.select("item", "largest"), "item"), "shared-ngrams")
         last = stuck or apart <= FEW_PAIRS * met.count()
-        pairs = written(spark, _suffix_filter(_all_pairs(met, percent) if last else _hub_pairs(met, turn), sets, percent), "ngram-pairs")
+        pairs = written(spark, _suffix_filter(_all_pairs(met, sets, percent) if last else _hub_pairs(met, turn), sets, percent), "ngram-pairs")
         links = written(spark, _links(docs, pairs, words_each, percent), "ngram-links")
         stuck = links.count() < FEW_LINKS * pairs.count() or pairs.isEmpty()
         roots = components(spark, links.union(roots.select("node", "root")) if roots else links)
@@ -198,7 +211,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = NG
     marked = written(spark, docs.mapInArrow(_filed(words_each, percent), _SETS), "ngram-prefixes")
     marks = ["mark_a", "mark_b", "size"]
     sets = written(spark, marked.where("size > 0").groupBy(*marks).agg(
-        F.min("doc_id").alias("set_id"), *(F.first(c).alias(c) for c in ("counted", "parts", "items"))), "distinct-ngram-sets")
+        F.min("doc_id").alias("set_id"), *(F.first(c).alias(c) for c in ("counted", "odd", "parts", "items"))), "distinct-ngram-sets")
     roots = linked_sets(spark, docs, sets, written(spark, file_prefixes(sets, percent), "filed-ngrams"), words_each, percent)
     classes = sets.select(*marks, "set_id")
     if roots:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearth.llm import ngram_join
 from tests.llm.frames import SCHEMA, documents, prose, split
@@ -60,3 +61,22 @@ def test_classes_match_brute_force(spark, monkeypatch, percent, few_pairs):
 
 def test_no_documents(spark):
     assert ngram_join.similar_documents(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_odd_ranges_keep_every_pair_that_links(spark):
+    rnd, texts = random.Random(5), []
+    for length in (5, 40, 400, 3000):
+        base = prose(rnd, length)
+        for changes in range(0, length // 20 + 2, 1 + length // 200):
+            words = list(base)
+            for _ in range(changes):
+                words[rnd.randrange(length)] = "new"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sets = docs.mapInArrow(ngram_join._filed(3, 90), ngram_join._SETS)
+    a, b = (sets.select(F.struct("doc_id", "size", "odd").alias(x)) for x in "ab")
+    few = ngram_join.few_differ(F.col("a.odd"), F.col("b.odd"), F.col("a.size") + F.col("b.size"), 90)
+    kept = {tuple(r) for r in a.join(b, F.col("a.doc_id") < F.col("b.doc_id")).where(few).select("a.doc_id", "b.doc_id").collect()}
+    found = list(map(shingles, texts))
+    linked = {(i, j) for j, y in enumerate(found) for i, x in enumerate(found[:j]) if 100 * len(x & y) >= 90 * len(x | y)}
+    assert linked and linked <= kept
