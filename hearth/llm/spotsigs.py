@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm.expressions import let
 from hearth.llm.set_join import likeness, similar_classes
-from hearth.llm.tables import read_table, written
+from hearth.llm.tables import concluded, read_table, written
 from hearth.operators.joins import left_lookup
 
 #: Common words of English, German, French and Spanish that a chain may follow.
@@ -135,5 +135,5 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, how they hold up when half of the text changes, and the classes of near duplicates."""
     docs = read_table(spark, folder, "documents")
-    classes = written(spark, set_classes(spark, docs.select("doc_id", signatures(F.col("text")).alias("marks"))), "signature-classes")
+    classes = concluded(spark, lambda: set_classes(spark, docs.select("doc_id", signatures(F.col("text")).alias("marks"))), "signature-classes")
     return with_classes(fingerprint_edits(docs), classes).drop("marks")

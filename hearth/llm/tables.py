@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.sources.store import shared_root
+from hearth.sources.store import file_system, shared_root
+
+#: Folders written so far by the innermost call of ``concluded`` under way.
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,4 +41,26 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+    if (steps := _STEPS.get()) is not None:
+        steps.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def concluded(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``make()`` returns, written and read back; the tables that ``written`` made on the way to it are deleted.
+
+    Only ``make`` may use those tables.  If it fails they stay.
+    """
+    outer, steps = _STEPS.get(), []
+    token = _STEPS.set(steps)
+    try:
+        result = written(spark, make(), name)
+    finally:
+        _STEPS.reset(token)
+    *before, last = steps
+    for step in before:
+        path, files = file_system(spark, step)
+        files.delete(path, True)
+    if outer is not None:
+        outer.append(last)
+    return result
