@@ -6,11 +6,13 @@ written to the session's shared folder and read again, so each starts from files
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import bpe, mixing, quality, repeats, simhash
-from hearth.llm.tables import read_table, written
+from hearth.llm.tables import concluded, read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -60,5 +62,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents`` of the folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = written(spark, stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = concluded(spark, partial(stage, spark, docs, folder), name.replace(" ", "-"))
     return docs
