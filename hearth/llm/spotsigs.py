@@ -108,10 +108,11 @@ def with_next(docs: DataFrame) -> DataFrame:
         F.struct(F.col("_home").alias("range"), F.lit(0).alias("guest")),
         F.struct(F.when(F.col("_home") > 0, F.col("_home") - 1).otherwise(len(heads) - 1).alias("range"), F.lit(1).alias("guest")),
     )).otherwise(F.array(F.struct(F.col("_home").alias("range"), F.lit(0).alias("guest"))))
-    order = Window.partitionBy("_visit.range").orderBy("_visit.guest", "doc_id")
-    dealt = docs.withColumn("_home", home).withColumn("_visit", F.explode(visits)).withColumn("next_text", F.lead("text").over(order))
+    order = Window.partitionBy("_range").orderBy("_guest", "doc_id")  # columns, not fields: each window on a field shuffles anew
+    dealt = docs.withColumn("_home", home).withColumn("_visit", F.explode(visits)).withColumns({"_range": F.col("_visit.range"), "_guest": F.col("_visit.guest")})
+    dealt = dealt.drop("_home", "_visit").withColumn("next_text", F.lead("text").over(order))
     signed = dealt.withColumn("marks", signatures(F.col("text"))).withColumn("next_marks", F.lead("marks").over(order))
-    return signed.where("_visit.guest = 0").drop("_home", "_visit")
+    return signed.where("_guest = 0").drop("_range", "_guest")
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
