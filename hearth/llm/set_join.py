@@ -8,6 +8,8 @@ comparisons for each copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from hearth.llm.tables import written
 FEW_PAIRS = 4
 
 _SLACK = 1e-9  # for rounding at the bounds of lengths; it only adds candidates
+#: Parts of the items that are ranked one after another, so that only one part's shuffle files take up disk.
+ITEM_PARTS = 2
+#: Bits of an item that stay in its key, below eight bits for how often it is used.
+_KEY_BITS = 55
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -27,17 +33,27 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(both / total)
 
 
+def _ranked_items(sets: DataFrame, part: int) -> DataFrame:
+    """set_id and the keys of its items in this part of all items; an item of one set leads to no other and is left out."""
+    items = sets.select("set_id", F.explode("items").alias("item")).where(F.pmod(F.xxhash64("item"), F.lit(ITEM_PARTS)) == part)
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    ranks = written(sets.sparkSession, counts.select("item", F.floor(4 * F.log2("uses")).cast("smallint").alias("rank")), "item-ranks")
+    key = F.shiftleft(F.col("rank").cast("bigint"), _KEY_BITS).bitwiseOR(F.col("item").bitwiseAND(F.lit((1 << _KEY_BITS) - 1)))
+    return items.join(ranks, "item").groupBy("set_id").agg(F.collect_list(key).alias("keys"))
+
+
 def file_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """set_id, size, file, the item's place in the set, and the first length visited: similar sets share at least one file.
 
     A set of n items shares at least ``threshold * n`` of them with a similar one, so it can miss all but one of its
     ``n - threshold * n + 1`` rarest.  Lengths are cut into partitions whose bounds grow by ``1 / threshold``; a set
     visits its own and the next.
+
+    Sets only need one common order of items, the rarest about first.  So an item travels as one number, its key: a rank
+    by uses, then bits of the item.  Two items of one key share a file, which adds candidates and loses none.
     """
-    items = sets.select("set_id", F.explode("items").alias("item"))
-    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")  # an item of one set leads to no other
-    counts = written(sets.sparkSession, counts, "item-uses")
-    shared = items.join(counts, "item").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("shared"))
+    ranked = [written(sets.sparkSession, _ranked_items(sets, part), "ranked-items") for part in range(ITEM_PARTS)]
+    shared = reduce(DataFrame.union, ranked).groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("shared"))
     shared = shared.join(sets.select("set_id", F.size("items").alias("size")), "set_id").withColumn("own", F.col("size") - F.size("shared"))
     kept = F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1
     length = F.log(F.col("size").cast("double")) / -F.log(F.lit(threshold))
