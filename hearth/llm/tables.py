@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.sources.store import file_system, shared_root
+from hearth.sources.store import file_system, shared_root, shuffles_dropped
 
 #: Folders written so far by the innermost call of ``concluded`` under way.
 _STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
@@ -24,10 +24,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-#: Spark's setting to delete the shuffle files of an execution at its end.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
@@ -35,12 +31,9 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     read several times is computed once.  The shuffle files behind it are deleted at once, so a job of many stages takes
     no more disk than its largest one.
     """
-    path, before = new_folder(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    path = new_folder(spark, name)
+    with shuffles_dropped(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     if (steps := _STEPS.get()) is not None:
         steps.append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -37,3 +37,14 @@ def test_panel_is_the_same_when_no_lookup_may_be_broadcast(spark, odd):
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
     cleaned = panel.clean_default(shuffled, max_broadcast_rows=0)
     assert cleaned.exceptAll(panel.clean_default(broadcast)).count() == 0
+
+
+def test_rows_of_the_panel_are_shuffled_once(spark, odd):
+    from hearth.sources.readers import PANEL_SOURCES, load_sources
+    from hearth.sources.store import setting
+
+    with setting(spark, panel.DEAL_ANEW, "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = panel.panel_with_income(load_sources(spark, odd, PANEL_SOURCES))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Values, rents, and the count of facilities by ZIP.
+    assert len(dealt) == 3 and sum("hashpartitioning(_zip" in line for line in dealt) == 2
