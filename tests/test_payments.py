@@ -38,6 +38,18 @@ def test_cuts_are_the_best_of_all(spark):
         assert found == (min(options, key=lambda ends: _cost(t, y, ends, 0.01)) if n >= 12 else [n])
 
 
+def test_series_cut_side_by_side_keep_their_own_cuts():
+    """Made-up series of uneven lengths, some flat or straight, so that many cuttings tie."""
+    rng = np.random.default_rng(5)
+    series = []
+    for n in (1, 11, 24, 36, 60, 90):
+        t = np.sort(rng.choice(120, size=n, replace=False)).astype(float)
+        series += [(t, np.full(n, 2.0)), (t, np.abs(t - 60) / 50), (t, np.where(t < 60, 1.0, 2.0)), (t, rng.normal(size=n).cumsum() / 10)]
+    found = turning_points.cuts_of_series(series)
+    assert found == [turning_points.best_cuts(t, y) for t, y in series]
+    assert all(cuts == [len(t)] for cuts, (t, _) in zip(found[::4], series[::4]))
+
+
 def test_stretches_cover_each_series_and_ignore_scale(spark, odd):
     values = spark.read.parquet(f"{odd}/home_values.parquet")
     got = turning_points.trend_stretches(values).orderBy("zip", "stretch").toPandas()
