@@ -25,21 +25,44 @@ def name_pieces(name: Column) -> Column:
         F.sequence(F.lit(1), F.greatest(F.char_length(plain) - 2, F.lit(1))), lambda i: F.substring(plain, i, F.lit(3)))))
 
 
+def _equal_spellings(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """source, name and the smallest name with the same pieces, where there is one."""
+    same = offered.groupBy("kind", F.array_sort("others").alias("all")).agg(F.min("suggestion").alias("suggestion"))
+    return asked.withColumn("all", F.array_sort("pieces")).join(same, ["kind", "all"]).select("source", "name", "suggestion", F.lit(1.0).alias("similarity"))
+
+
+def _rarest_pieces(asked: DataFrame, offered: DataFrame, min_similarity: float) -> DataFrame:
+    """One row for each piece over which a name has to be looked up, rarest first.
+
+    A name that is similar enough shares at least ``min_similarity`` of the pieces, so it also has one of those left
+    when one piece less than that many, the most frequent ones, are set aside.
+    """
+    counts = offered.select("kind", F.explode_outer("others").alias("piece")).groupBy("kind", "piece").agg(F.count(F.lit(1)).alias("found"))
+    placed = asked.select("source", "kind", "name", "pieces", F.explode_outer("pieces").alias("piece")).join(counts, ["kind", "piece"], "left")
+    ranked = placed.groupBy("source", "kind", "name", "pieces").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("found", F.lit(0)).alias("found"), "piece"))).alias("ranked"))
+    n = F.size("pieces")
+    aside = F.greatest(F.ceil(n * min_similarity - 1e-6).cast("int"), F.lit(1)) - 1
+    return ranked.select("source", "kind", "name", "pieces", F.explode_outer(F.slice("ranked.piece", F.lit(1), F.greatest(n - aside, F.lit(0)))).alias("piece"))
+
+
 def suggest_names(unknown: DataFrame, known: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Add to each row of ``unknown`` (source, kind, name) the most similar name of its kind in ``known`` (kind, name).
 
-    Similarity is the share of pieces in common.  Names meet only over a piece that both have; ties go to the smallest
-    name.  Below ``min_similarity`` there is no suggestion.
+    Similarity is the share of pieces in common.  Names with the same pieces meet by equality, the others only over
+    a piece that both have; ties go to the smallest name.  Below ``min_similarity`` there is no suggestion.
     """
+    # Pieces are unfolded with explode_outer: Spark would check those of a plain explode on every row before it is made distinct.
     asked = unknown.withColumn("pieces", name_pieces(F.col("name")))
     offered = known.select("kind", F.col("name").alias("suggestion"), name_pieces(F.col("name")).alias("others"))
-    shared = asked.select("source", "kind", "name", F.size("pieces").alias("n"), F.explode("pieces").alias("piece")).join(
-        offered.select("kind", "suggestion", F.size("others").alias("m"), F.explode("others").alias("piece")), ["kind", "piece"])
-    scored = shared.groupBy("source", "name", "suggestion", "n", "m").agg(F.count(F.lit(1)).alias("both")).withColumn(
-        "similarity", F.col("both") / (F.col("n") + F.col("m") - F.col("both")))
-    top = scored.where(F.col("similarity") >= min_similarity).groupBy("source", "name").agg(
-        F.min(F.struct((-F.col("similarity")).alias("rank"), "suggestion", "similarity")).alias("best"))
-    return unknown.select("source", "name").join(top, ["source", "name"], "left").select("source", "name", "best.suggestion", "best.similarity")
+    equal = _equal_spellings(asked, offered).where(F.col("similarity") >= min_similarity)
+    rest = asked.join(equal, ["source", "name"], "left_anti")
+    pairs = _rarest_pieces(rest, offered, min_similarity).join(
+        offered.select("kind", "suggestion", "others", F.explode_outer("others").alias("piece")), ["kind", "piece"])
+    both = F.size(F.array_intersect("pieces", "others"))
+    scored = pairs.withColumn("similarity", both / (F.size("pieces") + F.size("others") - both)).where(F.col("similarity") >= min_similarity)
+    top = scored.groupBy("source", "name").agg(
+        F.min(F.struct((-F.col("similarity")).alias("rank"), "suggestion", "similarity")).alias("best")).select("source", "name", "best.suggestion", "best.similarity")
+    return unknown.select("source", "name").join(equal.unionByName(top), ["source", "name"], "left").select("source", "name", "suggestion", "similarity")
 
 
 def place_name_repairs(spark: SparkSession, folder: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -79,3 +79,13 @@ def test_place_names(spark, odd):
         for name in names:
             score, best = min((-len(pieces(name) & pieces(p)) / len(pieces(name) | pieces(p)), p) for p in panel)
             assert (rows[name].suggestion, rows[name].similarity) == ((best, pytest.approx(-score)) if -score >= 0.3 else (None, None))
+
+
+def test_names_are_taken_apart_once_each(spark):
+    """However often a made-up panel repeats a name, its pieces are found after the repeats are gone."""
+    panel = spark.range(1000).selectExpr("'city' AS kind", "concat('San Pedro ', id % 3) AS name")
+    unknown = spark.createDataFrame([("s", "city", "San Pedro 7")], "source string, kind string, name string")
+    got = place_names.suggest_names(unknown, panel.distinct())
+    assert [tuple(r) for r in got.collect()] == [("s", "San Pedro 7", "San Pedro 0", pytest.approx(8 / 10))]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
