@@ -12,11 +12,11 @@ from hearth.sources.store import TableStore
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` to the new folder ``path`` as headed CSV files (dates as YYYY-MM-DD, nulls as ``\\N``).
+    """Write ``df`` to the new folder ``path`` as headed, gzipped CSV files (dates as YYYY-MM-DD, nulls as ``\\N``).
 
     White space, empty text, quotes and line breaks come back as they were.
     """
-    df.write.options(dateFormat="yyyy-MM-dd", **CSV_FORMAT).csv(path)
+    df.write.options(dateFormat="yyyy-MM-dd", compression="gzip", **CSV_FORMAT).csv(path)
 
 
 def describe_columns(name: str, table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from hearth.plans import exports, panel, scenarios
+from hearth.sources import csv_files, readers
 
 
 def test_csv_export_round_trips_the_panel_exactly(spark, odd):
@@ -30,3 +31,11 @@ def test_report_keeps_each_run_once(spark, small):
     valid = scenarios.scenario_table(spark.read.parquet(f"{small}/households.parquet")).count()
     assert per_run["first"] == per_run["second"] == valid
     assert report.where(F.col("run") == "second").select("household_id").distinct().count() == valid
+
+
+def test_exported_csv_is_compressed(spark, tmp_path):
+    rows = spark.range(20000).selectExpr("id", "'Los Angeles County' AS county", "DATE '2024-01-31' AS date")
+    csv_files.write_csv(rows, f"{tmp_path}/rows.csv")
+    written = sum(f.stat().st_size for f in (tmp_path / "rows.csv").iterdir())
+    assert written < 20000 * len("Los Angeles County") / 2
+    assert readers.read_csv(spark, f"{tmp_path}/rows.csv", rows.schema).exceptAll(rows).count() == 0
