@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def seeded_ranks(df: DataFrame, columns: Sequence[str], seed: int, out: str = "rank") -> DataFrame:
+def seeded_ranks(df: DataFrame, columns: Sequence[str], seed: int, out: str = "rank", keep: Sequence[str] | None = None) -> DataFrame:
     """Number the rows 1..n in the order of a seeded hash of their values.
 
+    With ``keep`` only those of the ``columns`` are returned, and only they are moved; the order is that of whole rows.
+
     The order depends only on the seed and the values of ``columns`` (ties
     broken by the values themselves), never on partitioning or input order;
     identical rows take consecutive ranks in some order.
@@ -25,9 +27,9 @@ def seeded_ranks(df: DataFrame, columns: Sequence[str], seed: int, out: str = "r
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     # The last key only orders identical rows, which are interchangeable; it
     # lets the range partitioning split a large group of copies.
-    order = [F.col("_key")] + [F.col(c).asc_nulls_last() for c in columns] + [F.col("_copy")]
+    order = [F.col("_key")] + [F.col(c).asc_nulls_last() for c in keep or columns] + [F.col("_copy")]
     ranged = (
-        df.withColumn("_key", key).withColumn("_copy", F.monotonically_increasing_id())
+        df.select(*(keep or df.columns), key.alias("_key")).withColumn("_copy", F.monotonically_increasing_id())
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id()

@@ -283,7 +283,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def seeded_shuffle(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random order (rank 1..n) of the training rows."""
     rows = ml_dataset(spark, folder)
-    return seeded_ranks(rows, list(TRAINING_COLUMNS), SEED).select("zip", "date", "home_value", "rank")
+    return seeded_ranks(rows, list(TRAINING_COLUMNS), SEED, keep=("zip", "date", "home_value"))
 
 
 def _linear_job(spark: SparkSession, folder: str, kind: str, alpha: float) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.operators import linear
+from hearth.operators.ranks import seeded_ranks
 from hearth.plans import approx, models, models_sql, pricing
 from hearth.presets import MODEL_COLUMNS
 from tests.frames import assert_same_rows, duck
@@ -91,6 +92,14 @@ def test_predicted_metro_values_lie_within_row_predictions(spark, small):
     assert values.count() > 0
 
 
+def test_ranks_do_not_depend_on_the_columns_kept(spark):
+    rows = spark.range(500).selectExpr("id", "id % 7 AS a", "repeat('x', int(id % 5)) AS b")
+    whole = seeded_ranks(rows, ["id", "a", "b"], 42).select("id", "rank")
+    kept = seeded_ranks(rows, ["id", "a", "b"], 42, keep=["id"])
+    assert kept.columns == ["id", "rank"]
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_approximate_medians_within_rank_error(spark, small):
     got = approx.metro_value_median_approx(spark, small).toPandas()
     exact = duck(small).sql("""
