@@ -74,6 +74,13 @@ def test_text_and_date_functions(spark):
     assert [r.p for r in out] == [2, 12, None]
 
 
+def test_only_whole_dates_are_read(spark):
+    """Texts made up for the test: what surrounds a date, or is missing in it, makes it unreadable."""
+    texts = ["2024-02-29", "2024-02-29\n", " 2024-02-29", "2024-02-29 ", "2024-2-29", "2024-02", "2023-02-29", "+2024-02-29", "2024-02-29T00", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, d string").withColumn("read", parse_ymd(F.col("d")))
+    assert _values(df, "read") == [datetime.date(2024, 2, 29)] + [None] * 9
+
+
 def test_unknown_month_name_fails(spark):
     df = spark.createDataFrame([("Annual",)], "p string")
     with pytest.raises(PySparkException):
