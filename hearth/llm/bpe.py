@@ -14,7 +14,8 @@ import codecs
 import functools
 import hashlib
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from hearth.llm.words import slices
 
 #: How texts are split before merging; the pattern belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same split for texts of ASCII characters alone, where Python's own engine is faster.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: States and encoded pieces that a Python worker remembers before it starts afresh.
+#: States that a Python worker remembers before it starts afresh, and encoded pieces before it sets them aside.
 MAX_STATES = 240_000
 MAX_PIECES = 100_000
 DECODE_TOKENS = 10_000
@@ -83,30 +86,38 @@ class Transducer:
         """
         key = (before, token)
         if key not in self.neighbours:
-            rank, never = self.ranks.get, len(self.ranks)
-            self.neighbours[key] = not any(
-                (across := rank(left + right, never)) < left_until and across <= right_until and across < never
-                for left, left_until in self._sides(before)[1] for right, right_until in self._sides(token)[0])
+            self.neighbours[key] = self._stay_apart(self._sides(before)[1], self._sides(token)[0])
         return self.neighbours[key]
 
+    def _stay_apart(self, lefts: list, rights: list) -> bool:
+        rank = self.ranks.get
+        for left, left_until in lefts:
+            for right, right_until in rights:
+                across = rank(left + right)
+                if across is not None and across < left_until and across <= right_until:
+                    return False
+        return True
+
     def compile(self, state: int, byte: int) -> tuple[int, bytes]:
         """The state after reading the byte, and the ids that all its open ways agree on."""
         last, ways = self.states[state]
-        after = []
+        after, agreed, read = [], (), bytes((byte,))
+        beginnings, rank, neighbours = self.beginnings, self.ranks.get, self.neighbours.get
         for waiting, part in ways:
-            part += bytes((byte,))
-            if part in self.beginnings:
+            part += read
+            if part in beginnings:
                 after.append((waiting, part))
-            token = self.ranks.get(part)
+            token = rank(part)
             if token is not None:
                 before = waiting[-1] if waiting else last
-                if before is None or self.fits(before, token):
+                if before is None or (fit := neighbours((before, token))) or (fit is None and self.fits(before, token)):
                     after.append((waiting + (token,), b""))
-        agreed = os.path.commonprefix([waiting for waiting, _ in after])
-        if agreed:
-            last, after = agreed[-1], [(waiting[len(agreed) :], part) for waiting, part in after]
-        if all(waiting for waiting, _ in after):
-            last = None  # no way continues from it any more
+        if all([waiting for waiting, _ in after]):
+            agreed = os.path.commonprefix([waiting for waiting, _ in after])
+            if agreed:
+                last, after = agreed[-1], [(waiting[len(agreed) :], part) for waiting, part in after]
+            if all([waiting for waiting, _ in after]):
+                last = None  # no way continues from it any more
         new = (last, tuple(after))
         number = self.numbers.setdefault(new, len(self.states))
         if number == len(self.states):
@@ -134,16 +145,24 @@ def _ids(tokens: tuple[int, ...]) -> bytes:
 
 
 class _Pieces(dict):
-    """Ids of the pieces met so far; an unknown one is encoded when asked for."""
+    """Ids of the pieces met lately; an unknown one is encoded when asked for.
+
+    When there are too many, they are set aside, and those that are met again before the next time come back.
+    """
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MAX_PIECES:
+        if len(self) >= MAX_PIECES:
+            self.aside = dict(self)
             self.clear()
-        ids = self[piece] = self.transducer.encode(piece.encode())
+        ids = self.aside.get(piece)
+        if ids is None:
+            ids = self.transducer.encode(piece.encode())
+        self[piece] = ids
         return ids
 
 
@@ -166,10 +185,19 @@ class Decoder:
         yield utf8.decode(b"", final=True)
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that cuts a text into the pieces that ``pattern`` matches."""
+    split = regex.compile(pattern).findall
+    if pattern != PATTERN:
+        return split
+    split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
+    return lambda text: split_ascii(text) if text.isascii() else split(text)
+
+
 def _encode_batches(rank_lines: bytes, pattern: str):
     """Replace the column text by ids; a null text is encoded as an empty one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, pieces = regex.compile(pattern).findall, _pieces(rank_lines)
+        split, pieces = splitter(pattern), _pieces(rank_lines)
         for batch in batches:
             for part in slices(batch):
                 ids = [b"".join(map(pieces.__getitem__, split(text or ""))) for text in part.column("text").to_pylist()]

@@ -101,6 +101,22 @@ def test_transducer_on_random_pieces():
         assert ids == b"".join(i.to_bytes(4, "little") for i in known.encode_ordinary(text))
 
 
+def test_pieces_met_again_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_PIECES", 3)
+    machine, asked = bpe.Transducer(bpe.read_ranks(bpe._lines(None))), []
+    monkeypatch.setattr(machine, "encode", lambda piece: asked.append(piece) or piece)
+    pieces = bpe._Pieces(machine)
+    assert [pieces[p] for p in "abcdaead"] == [p.encode() for p in "abcdaead"]
+    assert asked == [b"a", b"b", b"c", b"d", b"e"]
+
+
+def test_ascii_texts_are_split_alike():
+    rnd, split = random.Random(2), bpe.splitter(bpe.PATTERN)
+    for _ in range(3_000):
+        text = "".join(rnd.choice([chr(rnd.randrange(128)), " ", "'s", "'ll", "ab", "12"]) for _ in range(rnd.randint(0, 30)))
+        assert split(text) == regex.findall(bpe.PATTERN, text)
+
+
 def test_licenses(spark):
     """The texts are made up for the test; the second notice has a word changed and one left out."""
     notice = dict(licenses.NOTICES[::-1])["bsd"]
