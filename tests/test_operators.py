@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearth.functions.dates import month_number, parse_ymd
 from hearth.functions.text import strip_state, trim_blanks
 from hearth.operators.conform import air_quality_shares, facility_counts, recoded_metro, wage_unpivot
-from hearth.operators.impute import cascade_fill, fill_by_groups, interpolate_by_position
+from hearth.operators.impute import cascade_fill, fill_by_groups, group_statistics, interpolate_by_position
 from hearth.operators.scale import apply_minmax, apply_standard, fit_minmax, fit_standard
 
 
@@ -50,6 +50,14 @@ def test_group_median_fills_only_nulls(spark):
     assert _values(out, "v") == [1.0, 2.0, 1.5, None]
 
 
+def test_medians_read_equal_rows_once(spark):
+    rows = [("a", 1.0, None)] * 5 + [("a", 2.0, 7.0), ("a", 4.0, None)] + [("b", 3.0, None), ("b", 6.0, None), (None, 1.0, 1.0)]
+    stats = group_statistics(spark.createDataFrame(rows, "k string, v double, w double"), ["v", "w"], ["k"], "median")
+    assert {(r.k, r._fill_v, r._fill_w) for r in stats.collect()} == {("a", 1.0, 7.0), ("b", 4.5, None)}
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [k" in plan.split("percentile", 1)[1]
+
+
 def test_cascade_uses_the_already_filled_column(spark):
     rows = [("A", 1, 10.0), ("A", 2, None), ("B", 1, 30.0), ("B", 2, 50.0), ("C", 1, None), ("C", 2, None)]
     df = spark.createDataFrame(rows, "county string, d int, v double")
